@@ -1,0 +1,86 @@
+"""Splitting hot keys across tasks.
+
+One client can carry a large share of all bookings.  Operators whose state is
+keyed by client (running counts, ranks, as-of lookups) would put such a client
+in a single task.  ``hot_key_salts`` finds the keys that hold more rows than one
+task should take and says into how many parts each must be split.  The result
+holds at most ``rows / rows_per_task`` keys, so it is safe to broadcast; the
+bound is checked before it is used.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows one task handles comfortably in a window or sort.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+# A hot-key table larger than this would not be a safe broadcast.
+MAX_HOT_KEYS = 200_000
+
+
+def hot_key_salts(
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows and the number of parts each needs.
+
+    Keys are compared NULL-safe; the returned frame has ``keys`` plus
+    ``n_salts`` (>= 2).  It is collected to check its size, then rebuilt as a
+    local relation that joins as a broadcast.
+    """
+    counts = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > rows_per_task)
+        .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("n_salts"))
+    )
+    rows = counts.limit(max_hot_keys + 1).collect()
+    if len(rows) > max_hot_keys:
+        raise ValueError(
+            f"{len(rows)} hot keys exceed the broadcast bound {max_hot_keys}; raise rows_per_task"
+        )
+    schema = counts.schema
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def with_salt(
+    df: DataFrame,
+    salts: DataFrame,
+    keys: Sequence[str],
+    spread_col: str,
+    salt_col: str = "_salt",
+) -> DataFrame:
+    """Give each row a salt in ``[0, n_salts)`` of its key, 0 for keys that are not hot.
+
+    The salt is a hash of ``spread_col``, so it is stable across reruns.
+    """
+    cond = [df[k].eqNullSafe(salts[k]) for k in keys]
+    joined = df.join(F.broadcast(salts), cond, "left")
+    out = joined.select(
+        *[df[c] for c in df.columns],
+        F.when(
+            salts["n_salts"].isNull(), F.lit(0)
+        ).otherwise(F.pmod(F.xxhash64(df[spread_col]), salts["n_salts"])).cast("int").alias(salt_col),
+    )
+    return out
+
+
+def replicate_over_salts(
+    df: DataFrame,
+    salts: DataFrame,
+    keys: Sequence[str],
+    salt_col: str = "_salt",
+) -> DataFrame:
+    """Copy each row into every salt of its key (one copy, salt 0, for keys that are not hot)."""
+    cond = [df[k].eqNullSafe(salts[k]) for k in keys]
+    joined = df.join(F.broadcast(salts), cond, "left")
+    n = F.coalesce(salts["n_salts"], F.lit(1))
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.explode(F.sequence(F.lit(0), n - 1)).alias(salt_col),
+    )
