@@ -10,8 +10,8 @@ Both union the bookings with marker rows derived from the events and take one
 running sum over a window ordered by integer microseconds.  A RANGE frame
 includes rows at the same instant, so events at exactly ``t`` count.  Window
 partitions are bounded: the interval count is partitioned by key and calendar
-day, and keys holding more rows than one task should take are salted, with the
-small marker side copied into every salt.
+day, and the as-of count is split into a per-day running count and a
+same-day join.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookguard.functions import epoch_micros
-from bookguard.operators.skew import DEFAULT_ROWS_PER_TASK, hot_key_salts, replicate_over_salts, with_salt
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
@@ -85,37 +84,35 @@ def trailing_event_count(
     event_key: str,
     event_ts: str,
     out: str,
-    booking_id: str,
     window_hours: int = 24,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``out``: events of the same key with ``t - window <= ts <= t``, 0 if none.
 
     Every event becomes two markers, +1 at ``ts`` and -1 just after
-    ``ts + window``; the running sum of markers up to ``t`` is the count.  A
-    booking on day ``d`` only sees events of days ``d - k .. d``, so events are
-    copied into those day buckets and the window is partitioned by key and day.
+    ``ts + window``; the running sum of markers up to ``t`` is the count, an
+    incremental frame rather than a re-aggregated sliding one.  A booking on
+    day ``d`` only sees events of days ``d - k .. d``, so events are copied into
+    those day buckets and the window is partitioned by key and day: one task
+    holds at most one key's day of bookings, however busy the key.
     """
     window_us = int(window_hours) * HOUR_US
     span_days = -(-window_us // DAY_US)
-    key_expr = F.col(booking_key).cast("string")
     cols = bookings.columns
 
-    b = bookings.withColumn("_k", key_expr).withColumn("_t", epoch_micros(booking_ts))
+    b = bookings.withColumn("_k", F.col(booking_key).cast("string"))
     b_none = b.where(F.col("_k").isNull()).select(*cols, F.lit(0).cast("bigint").alias(out))
-    b = b.where(F.col("_k").isNotNull()).withColumn("_day", F.floor(F.col("_t") / DAY_US))
-
-    salts = hot_key_salts(b, ["_k", "_day"], rows_per_task)
-    b = with_salt(b, salts, ["_k", "_day"], booking_id).withColumn("_delta", F.lit(0))
-
+    b = (
+        b.where(F.col("_k").isNotNull())
+        .withColumn("_t", epoch_micros(booking_ts))
+        .withColumn("_day", F.floor(F.col("_t") / DAY_US))
+        .withColumn("_delta", F.lit(0))
+    )
     e = (
         events.where(F.col(event_key).isNotNull())
         .select(F.col(event_key).cast("string").alias("_k"), epoch_micros(event_ts).alias("_t"))
         .withColumn(
             "_day",
-            F.explode(
-                F.sequence(F.floor(F.col("_t") / DAY_US), F.floor(F.col("_t") / DAY_US) + span_days)
-            ),
+            F.explode(F.sequence(F.floor(F.col("_t") / DAY_US), F.floor(F.col("_t") / DAY_US) + span_days)),
         )
         .withColumn(
             "_m",
@@ -128,18 +125,10 @@ def trailing_event_count(
         )
         .select("_k", "_day", F.col("_m.t").alias("_t"), F.col("_m.d").alias("_delta"))
     )
-    e = replicate_over_salts(e, salts, ["_k", "_day"])
-
-    unioned = b.unionByName(e, allowMissingColumns=True).withColumn(
-        "_is_booking", F.col("_delta") == 0
-    )
-    w = (
-        Window.partitionBy("_k", "_day", "_salt")
-        .orderBy("_t")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    unioned = b.unionByName(e, allowMissingColumns=True)
+    w = Window.partitionBy("_k", "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     counted = unioned.withColumn("_running", F.sum("_delta").over(w))
-    result = counted.where(F.col("_is_booking")).select(*cols, F.col("_running").cast("bigint").alias(out))
+    result = counted.where(F.col("_delta") == 0).select(*cols, F.col("_running").cast("bigint").alias(out))
     return result.unionByName(b_none)
 
 
@@ -153,24 +142,22 @@ def asof_active_days(
     event_addr: str,
     event_ts: str,
     out: str,
-    booking_id: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``out``: distinct calendar days of events of the same key and address up
     to ``t``, minus 1; NULL when there is none or the key or address is NULL.
 
-    Events are first reduced to the first event per key, address and day (a
-    partial aggregate), which is the only row that can start a new day.  Hot
-    keys are salted on the booking side and their day rows copied per salt.
+    Events are reduced to the first event per key, address and day.  For a
+    booking on day ``d`` the answer is the number of event days before ``d``
+    plus one when day ``d``'s first event is at or before ``t``.  The days
+    before ``d`` come from a running count over event days and booking days of
+    the key (at most two rows per key and day), and both parts join back on
+    (key, address, day).  No window or join holds a whole busy key.
     """
     cols = bookings.columns
     b = bookings.withColumn("_k", F.col(booking_key).cast("string")).withColumn("_a", F.col(booking_addr))
     missing = F.col("_k").isNull() | F.col("_a").isNull()
     b_none = b.where(missing).select(*cols, F.lit(None).cast("bigint").alias(out))
-    b = b.where(~missing).withColumn("_t", epoch_micros(booking_ts))
-
-    salts = hot_key_salts(b, ["_k", "_a"], rows_per_task)
-    b = with_salt(b, salts, ["_k", "_a"], booking_id).withColumn("_delta", F.lit(0))
+    b = b.where(~missing).withColumn("_date", F.to_date(F.col(booking_ts)))
 
     days = (
         successes.where(F.col(event_key).isNotNull() & F.col(event_addr).isNotNull())
@@ -180,23 +167,25 @@ def asof_active_days(
             F.to_date(F.col(event_ts)).alias("_date"),
         )
         .agg(F.min(event_ts).alias("_first"))
-        .select("_k", "_a", epoch_micros("_first").alias("_t"), F.lit(1).alias("_delta"))
     )
-    days = replicate_over_salts(days, salts, ["_k", "_a"])
-
-    unioned = b.unionByName(days, allowMissingColumns=True).withColumn(
-        "_is_booking", F.col("_delta") == 0
+    booking_days = b.select("_k", "_a", "_date").distinct()
+    marks = days.select("_k", "_a", "_date", F.lit(1).alias("_kind")).unionByName(
+        booking_days.select("_k", "_a", "_date", F.lit(0).alias("_kind"))
     )
-    w = (
-        Window.partitionBy("_k", "_a", "_salt")
-        .orderBy("_t")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_k", "_a").orderBy("_date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (
+        marks.withColumn("_before", F.sum("_kind").over(w))
+        .where(F.col("_kind") == 0)
+        .select(F.col("_k").alias("_bk"), F.col("_a").alias("_ba"), F.col("_date").alias("_bd"), "_before")
     )
-    counted = unioned.withColumn("_days", F.sum("_delta").over(w))
-    result = counted.where(F.col("_is_booking")).select(
-        *cols,
-        F.when(F.col("_days") > 0, F.col("_days") - 1).cast("bigint").alias(out),
+    same_day = days.select(F.col("_k").alias("_sk"), F.col("_a").alias("_sa"), F.col("_date").alias("_sd"), "_first")
+    joined = b.join(
+        before, (b["_k"] == before["_bk"]) & (b["_a"] == before["_ba"]) & (b["_date"] == before["_bd"]), "left"
+    ).join(
+        same_day, (b["_k"] == same_day["_sk"]) & (b["_a"] == same_day["_sa"]) & (b["_date"] == same_day["_sd"]), "left"
     )
+    total = F.coalesce(F.col("_before"), F.lit(0)) + F.when(F.col("_first") <= F.col(booking_ts), 1).otherwise(0)
+    result = joined.select(*cols, F.when(total > 0, total - 1).cast("bigint").alias(out))
     return result.unionByName(b_none)
 
 

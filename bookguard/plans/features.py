@@ -16,6 +16,7 @@ from bookguard.operators.relational import (
     class_summary,
     seasonal_baselines,
 )
+from bookguard.operators.reuse import reuse
 from bookguard.operators.temporal import bucketed_row_number
 from bookguard.plans.labelled import labelled_bookings_from_sources
 from bookguard.sources.tables import read_sources
@@ -115,7 +116,7 @@ def encoded_features(features: DataFrame, categories=None) -> DataFrame:
 def booking_features_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
     s = read_sources(spark, source_dir)
     labelled = labelled_bookings_from_sources(spark, source_dir, cfg)
-    return booking_features(labelled, s.sales_ledger, s.price_stats, s.destinations, cfg)
+    return reuse(booking_features(labelled, s.sales_ledger, s.price_stats, s.destinations, cfg))
 
 
 def encoded_features_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:

@@ -22,6 +22,7 @@ from bookguard.operators.temporal import (
     first_seen,
     trailing_event_count,
 )
+from bookguard.operators.reuse import reuse
 from bookguard.plans.cases import confirmed_cases
 from bookguard.sources.tables import read_sources
 
@@ -100,13 +101,13 @@ def labelled_bookings(
 
     with_failures = trailing_event_count(
         base, failed_logins(logins), booking_key="client_id", booking_ts="booking_ts",
-        event_key="client_key", event_ts="event_ts", out="failed_logins_24h", booking_id="log_id",
+        event_key="client_key", event_ts="event_ts", out="failed_logins_24h",
         window_hours=cfg.login_window_hours,
     )
     with_days = asof_active_days(
         with_failures, successful_logins(logins), booking_key="client_id", booking_addr="client_ip",
         booking_ts="booking_ts", event_key="client_key", event_addr="ip", event_ts="event_ts",
-        out="active_days", booking_id="log_id",
+        out="active_days",
     )
     return with_days.select(*LABELLED_COLUMNS)
 
@@ -150,7 +151,7 @@ def booking_projection(
 def labelled_bookings_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
     s = read_sources(spark, source_dir)
     confirmed = confirmed_cases(s.fraud_cases, s.booking_log, cfg)
-    return labelled_bookings(s.booking_log, confirmed, s.payment_audit, s.api_accounts, s.logins, cfg)
+    return reuse(labelled_bookings(s.booking_log, confirmed, s.payment_audit, s.api_accounts, s.logins, cfg))
 
 
 # ---------------------------------------------------------------- jobs
