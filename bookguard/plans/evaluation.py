@@ -60,3 +60,28 @@ def agreement_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def threshold_sweep_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.threshold_sweep(_scored(spark, source_dir), "label", "score", SWEEP)
+
+
+def run_log_append(spark: SparkSession, features: DataFrame, log_path: str) -> DataFrame:
+    """Append the rule-score report at 0.45, then at 0.40, to a run log; return the log."""
+    import datetime as dt
+
+    from bookguard.sources.io import append_rows, read_log
+
+    for t, params in ((0.45, "threshold=0.45"), (0.40, "threshold=0.40")):
+        rep = metrics.classification_report(rule_predictions(features, t), "label", "prediction")
+        stamped = rep.select(
+            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("run_ts"), F.lit(1.0).alias("sample_size"),
+            F.lit(params).alias("params"), "*",
+        )
+        append_rows(spark, stamped, "rule_reports", path=log_path)
+    return read_log(spark, log_path)
+
+
+def run_log_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    import uuid
+
+    from bookguard.session import state_root
+
+    path = f"{state_root(spark)}/run_logs/rule_reports-{uuid.uuid4().hex}"
+    return run_log_append(spark, booking_features_from_sources(spark, source_dir), path)

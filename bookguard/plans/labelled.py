@@ -73,6 +73,7 @@ def labelled_bookings(
     accounts: DataFrame,
     logins: DataFrame,
     cfg: FraudConfig = DEFAULT,
+    first_seen_log: DataFrame | None = None,
 ) -> DataFrame:
     """One row per eligible booking: its first event, label, account and login history.
 
@@ -94,7 +95,7 @@ def labelled_bookings(
     first = first.join(pay, "booking_ref", "left")
     first = resolve_client(first, accounts, smallest=True)
 
-    seen = creation_user_first_seen(log).withColumnRenamed("first_seen", "user_first_seen")
+    seen = creation_user_first_seen(first_seen_log if first_seen_log is not None else log).withColumnRenamed("first_seen", "user_first_seen")
     first = first.join(seen, "creation_user", "left")
     first = first.withColumn("checkin_month", F.month("checkin"))
     base = first.select(*[c for c in LABELLED_COLUMNS if c not in ("failed_logins_24h", "active_days")])

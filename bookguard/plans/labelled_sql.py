@@ -131,3 +131,27 @@ WITH ids AS (SELECT client_id AS id FROM api_accounts WHERE client_id IS NOT NUL
 keys AS (SELECT DISTINCT client_key FROM logins WHERE client_key IS NOT NULL)
 SELECT k.client_key, i.id AS client_id FROM keys k LEFT JOIN ids i ON CAST(i.id AS VARCHAR) = k.client_key
 """
+
+RELABEL_LATE_CASES_SQL = f"""
+SELECT booking_ref, log_id, booking_ts, application, client_id, is_fraud, failed_logins_24h, user_first_seen, active_days
+FROM ({LABELLED_BOOKINGS_SQL})
+"""
+
+STREAM_LABELLED_BOOKINGS_SQL = f"""
+SELECT booking_ref, booking_ts, application, client_id, is_fraud, failed_logins_24h, user_first_seen, active_days
+FROM ({LABELLED_BOOKINGS_SQL})
+"""
+
+STREAM_FIRST_BOOKING_SQL = FIRST_BOOKING_PER_REF_SQL
+
+STREAM_FAILED_LOGINS_24H_SQL = f"""
+WITH f AS ({FIRST_BOOKING_PER_REF_SQL}),
+k AS (SELECT f.booking_ref, f.booking_ts, min(a.client_id) AS client_id
+      FROM f JOIN booking_log b ON b.log_id = f.log_id
+      LEFT JOIN ({RESOLVED_ACCOUNTS}) a ON lower(b.api_key) = a.user_key
+      GROUP BY f.booking_ref, f.booking_ts)
+SELECT k.booking_ref, k.booking_ts, k.client_id,
+       CAST((SELECT count(*) FROM logins l WHERE l.error = '1' AND l.client_key = CAST(k.client_id AS VARCHAR)
+             AND l.event_ts BETWEEN k.booking_ts - INTERVAL 24 HOUR AND k.booking_ts) AS BIGINT) AS failed_logins_24h
+FROM k
+"""

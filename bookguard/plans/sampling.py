@@ -56,3 +56,27 @@ def shuffled_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return shuffle_rows(booking_features_from_sources(spark, source_dir), seed=42).select(
         "position", "booking_ref", "booking_ts", "is_fraud"
     )
+
+
+SMOTE_FEATURES = [
+    "lead_time_days", "length_of_stay", "failed_logins_24h", "adr", "deviation_month", "deviation_year",
+    "deviation_cluster", "agency_flag", "destination_flag", "payment_type_0", "payment_type_BookNowPayLater",
+    "payment_type_Credit", "payment_type_PayWithCreditCard",
+]
+
+
+def smote_oversample_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from bookguard.operators.smote import smote
+
+    train = split_encoded(encoded_features_from_sources(spark, source_dir)).where(F.col("split") == "train")
+    return smote(train, "is_fraud", SMOTE_FEATURES, k=5, seed=1)
+
+
+def impute_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from bookguard.operators.encoding import impute
+    from bookguard.operators.models import feature_columns
+
+    table = split_encoded(encoded_features_from_sources(spark, source_dir))
+    feats = feature_columns(table, extra=("split",))
+    filled = impute(table, feats, fit_on=table.where(F.col("split") == "train"))
+    return filled.select("booking_ref", "split", "lead_time_days", "adr", "deviation_month", "agency_flag", "is_fraud")

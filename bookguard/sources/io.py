@@ -86,3 +86,16 @@ def append_rows(spark: SparkSession, df: DataFrame, log_name: str, path: str | N
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_batch")
+
+
+def stage_result(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared state folder and read it back.
+
+    This cuts the lineage of results that many later jobs read (folds of a
+    cross-validation), so their plans stay small and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
