@@ -63,7 +63,6 @@ def forest(cfg: ForestConfig = ForestConfig(), weight_col: str | None = "weight"
         numTrees=cfg.num_trees, maxDepth=cfg.max_depth, minInstancesPerNode=cfg.min_instances_per_node,
         impurity=impurity_name(cfg.impurity), seed=cfg.seed, maxBins=cfg.max_bins,
         featureSubsetStrategy=cfg.feature_subset_strategy, featuresCol="features", labelCol="label",
-        maxMemoryInMB=1024,
     )
     params.update(overrides)
     rf = RandomForestClassifier(**params)
