@@ -229,7 +229,8 @@ def population_funnel(log: DataFrame, confirmed: DataFrame, cfg: FraudConfig = D
     in_win = window_condition("booking_ts", cfg.window_start, cfg.window_end)
     has_ref = F.col("booking_ref").isNotNull()
     lead_ok = F.col("lead_time_days").isNotNull() & (F.col("lead_time_days") <= cfg.max_lead_days)
-    app_ok = (F.col("application") == cfg.web_application) | F.col("is_fraud")
+    app_ok = F.coalesce((F.col("application") == cfg.web_application) | F.col("is_fraud"), F.lit(False))
+    in_win = F.coalesce(in_win, F.lit(False))
     survived = F.when(~in_win, 1).when(~has_ref, 2).when(~lead_ok, 3).when(~app_ok, 4).otherwise(5)
     rows = rows.withColumn("_steps", survived)
     names = ["all", "in_window", "has_ref", "lead_cap", "application"]
