@@ -98,7 +98,7 @@ def labelled_bookings(
     seen = creation_user_first_seen(first_seen_log if first_seen_log is not None else log).withColumnRenamed("first_seen", "user_first_seen")
     first = first.join(seen, "creation_user", "left")
     first = first.withColumn("checkin_month", F.month("checkin"))
-    base = first.select(*[c for c in LABELLED_COLUMNS if c not in ("failed_logins_24h", "active_days")])
+    base = reuse(first.select(*[c for c in LABELLED_COLUMNS if c not in ("failed_logins_24h", "active_days")]))
 
     with_failures = trailing_event_count(
         base, failed_logins(logins), booking_key="client_id", booking_ts="booking_ts",
