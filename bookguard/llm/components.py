@@ -8,29 +8,38 @@ from pyspark.sql import functions as F
 from bookguard.sources.io import stage_result
 
 
+def _larger_to_least(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least node around it."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    return both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _smaller_to_least(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of these."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), "least")
+    moved = links.join(least, F.col("a") == F.col("node")).where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of ``edges`` (a, b) with a component: columns node, component.
-
-    Each step moves every node to the neighbour (or itself) that comes first in
-    an order drawn anew by hashing, and rewrites the edges between those places.
-    A share of the places goes each time, so long chains and wide stars both end
-    after a number of steps logarithmic in the nodes.  A component's label is one
-    of its nodes.  Null ends and self links give no edge.  Every step is written
-    to the shared state folder, which keeps plans short and survives lost executors.
+    """The component of each node of ``edges`` (a, b), named by its least node: columns node, component.
+
+    Two kinds of step alternate until nothing changes: larger neighbours, then
+    smaller ones, are linked to the least node in reach, so every component ends
+    as a star.  Chains shorten by a factor each time.  Null ends and self links
+    give no edge.  Every step is written to the shared state folder, which keeps
+    plans short and survives lost executors.
     """
-    links = stage_result(edges.select("a", "b").where("a <> b").distinct(), "links")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = stage_result(nodes.withColumn("component", F.col("node")), "labels")
-    step = 0
-    while not links.isEmpty():
-        step += 1
-        ranked = lambda c: F.struct(F.xxhash64(F.lit(step), c).alias("rank"), F.col(c).alias("node"))
-        first = links.union(links.select("b", "a")).groupBy("a").agg(F.min(ranked("b")).alias("best"))
-        target = F.when(ranked("a") < F.col("best"), F.col("a")).otherwise(F.col("best.node"))
-        moves = stage_result(first.select(F.col("a").alias("place"), target.alias("target")), "moves")
-        links = links.join(moves, links.a == moves.place).select(F.col("target").alias("a"), "b")
-        links = links.join(moves, links.b == moves.place).select("a", F.col("target").alias("b"))
-        links = stage_result(links.where("a <> b").distinct(), "links")
-        moved = labels.join(moves, labels.component == moves.place, "left")
-        labels = stage_result(moved.select("node", F.coalesce("target", "component").alias("component")), "labels")
-    return labels
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("real"))
+    links = stage_result(down.where("real").select("a", "b").distinct(), "links")
+    before = None
+    while (now := _state(links)) != before:
+        links, before = stage_result(_smaller_to_least(_larger_to_least(links).distinct()).distinct(), "links"), now
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(links.select("b", "b").distinct())
+
+
+def _state(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first())

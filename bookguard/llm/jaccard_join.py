@@ -237,6 +237,10 @@ def _set_components(docs: DataFrame, summaries: DataFrame, rules: Similarity) ->
     cells = docs.select("text").mapInArrow(_cells(_common_shingles(summaries, rules), rules), "cell long, id long")
     shared = cells.groupBy("cell").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("cell")
     cells = stage_result(cells.join(shared, "cell", "left_semi").distinct(), "cells")
+    # Near copies share many shingles, and cells of the same members give the same pairs: one of them is enough.
+    marks = cells.groupBy("cell").agg(F.count("id").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.hash("id").cast("long")).alias("y"))
+    single = marks.groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell")
+    cells = stage_result(cells.join(single, "cell", "left_semi"), "distinct-cells")
     holders = summaries.where("not common").join(cells.select("id").distinct(), "id", "left_semi")
     holders = holders.groupBy("id").agg(F.min(doc_key()).alias("key")).select("key").distinct()
     holders = stage_result(holders, "holders")
