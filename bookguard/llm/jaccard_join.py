@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookguard.llm.components import connected_components
@@ -79,7 +79,7 @@ def point(shingles: np.ndarray) -> np.ndarray:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document (doc_id, n, id), and per block the shingles of three or more documents (n, id; common)."""
+    """A row per document (doc_id, tag, n, id, point), and per block the shingles of three or more documents (n, id; common)."""
     for block in blocks(batches, "text"):
         sets = shingle_sets(block.column("text"))
         everything = np.sort(np.concatenate(sets))
@@ -93,6 +93,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "tag": pa.concat_arrays([block.column("tag"), pa.nulls(len(common), pa.int64())]),
                 "n": np.append(np.fromiter(map(len, sets), np.int64, len(sets)), count[count >= 3]),
                 "id": np.append(np.fromiter(map(set_id, sets), np.int64, len(sets)), common.view(np.int64)),
+                "point": pa.array([point(s).tobytes() for s in sets] + [None] * len(common), pa.binary()),
                 "common": np.arange(len(sets) + len(common)) >= len(sets),
             }
         )
@@ -125,7 +126,6 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(
             {
                 "id": pa.array(map(set_id, sets), pa.int64()),
-                "point": pa.array([point(s).tobytes() for s in sets], pa.binary()),
                 "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
             }
         )
@@ -210,16 +210,22 @@ def _searched(rules: Similarity) -> Callable:
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, rules: Similarity) -> DataFrame:
-    """The pairs (a, b) that pass the bound and then the comparison of whole sets."""
-    for columns, keep in ((["point"], _bounded), (["shingles"], _verified)):
-        for side in "ab":
-            named = sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-            pairs = pairs.join(named, side)
-        pairs = stage_result(pairs.mapInArrow(keep(rules), "a long, b long"), "pairs")
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return pairs
 
 
+def _linked(pairs: DataFrame, holders: DataFrame, docs: DataFrame, rules: Similarity) -> DataFrame:
+    """The pairs (a, b) that pass the bound and then the comparison of whole sets, which only their texts give."""
+    pairs = stage_result(_with_both(pairs, holders, "point").mapInArrow(_bounded(rules), "a long, b long"), "bounded-pairs")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    keys = stage_result(holders.join(ids, "id", "left_semi").select("key").distinct(), "compared")
+    texts = docs.select("doc_id", "text").join(keys, doc_key() == keys["key"], "left_semi").select("text")
+    sets = stage_result(texts.mapInArrow(_whole_sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
+    return stage_result(_with_both(pairs, sets, "shingles").mapInArrow(_verified(rules), "a long, b long"), "links")
+
+
 def _common_shingles(summaries: DataFrame, rules: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """At most ``rules.common`` shingles of many documents, by value, with ranks that grow with their number."""
     counts = summaries.where("common").groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").limit(rules.common)
@@ -235,18 +241,16 @@ def _set_components(docs: DataFrame, summaries: DataFrame, rules: Similarity) ->
     """The component (column component) of each set (column node) that is linked to another."""
     # Sets that share a cell, with the cell's first set in an order that changes with the round.
     cells = docs.select("text").mapInArrow(_cells(_common_shingles(summaries, rules), rules), "cell long, id long")
-    shared = cells.groupBy("cell").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("cell")
-    cells = stage_result(cells.join(shared, "cell", "left_semi").distinct(), "cells")
+    around = Window.partitionBy("cell")
+    cells = cells.withColumn("low", F.min("id").over(around)).withColumn("high", F.max("id").over(around))
+    cells = stage_result(cells.where("low <> high").select("cell", "id").distinct(), "cells")
     # Near copies share many shingles, and cells of the same members give the same pairs: one of them is enough.
     marks = cells.groupBy("cell").agg(F.count("id").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.hash("id").cast("long")).alias("y"))
     single = marks.groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell")
     cells = stage_result(cells.join(single, "cell", "left_semi"), "distinct-cells")
     holders = summaries.where("not common").join(cells.select("id").distinct(), "id", "left_semi")
-    holders = holders.groupBy("id").agg(F.min(doc_key()).alias("key")).select("key").distinct()
+    holders = holders.groupBy("id").agg(F.min(doc_key()).alias("key"), F.first("point").alias("point"))
     holders = stage_result(holders, "holders")
-    texts = docs.select("doc_id", "text").join(holders, doc_key() == holders["key"], "left_semi").select("text")
-    sets = texts.mapInArrow(_whole_sets, "id long, point binary, shingles binary").dropDuplicates(["id"])
-    sets = stage_result(sets, "sets")
     links = components = None
     for step in range(rules.star_rounds + 1):
         open_cells = cells.withColumn("component", F.col("id"))
@@ -263,15 +267,15 @@ def _set_components(docs: DataFrame, summaries: DataFrame, rules: Similarity) ->
             pairs = pairs.groupBy("id", F.col("star.id").alias("star")).agg(F.count(F.lit(1)).alias("n"))
             pairs = pairs.groupBy("id").agg(F.max_by("star", F.struct("n", "star")).alias("star")).select(F.col("star").alias("a"), F.col("id").alias("b"))
         else:
-            pairs = _remaining_pairs(open_cells.join(spread, "cell"), sets, rules)
-        new = _linked(stage_result(pairs, "candidates"), sets, rules)
+            pairs = _remaining_pairs(open_cells.join(spread, "cell"), holders, rules)
+        new = _linked(stage_result(pairs, "candidates"), holders, docs, rules)
         if components is None or not new.isEmpty():
             links = new if links is None else links.union(new)
             components = connected_components(links)
     return components
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, rules: Similarity) -> DataFrame:
+def _remaining_pairs(members: DataFrame, holders: DataFrame, rules: Similarity) -> DataFrame:
     """All pairs of unlinked members of a cell that the R-tree finds; large cells go to several tasks, part against part."""
     parts = F.ceil(F.col("members") / rules.cell).cast("int")
     rows = members.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
@@ -279,13 +283,13 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, rules: Similarity) ->
     rows = rows.select("cell", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"), "id", "component")
     rows = stage_result(rows, "searches")
     buckets = max(1, rows.count() // 20_000)
-    rows = rows.join(sets.select("id", "point"), "id").withColumn("bucket", F.pmod(F.xxhash64("cell", "part", "other"), F.lit(buckets)))
+    rows = rows.join(holders.select("id", "point"), "id").withColumn("bucket", F.pmod(F.xxhash64("cell", "part", "other"), F.lit(buckets)))
     return rows.groupBy("bucket").applyInArrow(_searched(rules), "a long, b long").distinct()
 
 
 def _summarised(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tag"), "text")
-    return stage_result(rows.mapInArrow(_summaries, "doc_id long, tag long, n long, id long, common boolean"), "summaries")
+    return stage_result(rows.mapInArrow(_summaries, "doc_id long, tag long, n long, id long, point binary, common boolean"), "summaries")
 
 
 def _grouped(docs: DataFrame, rules: Similarity) -> DataFrame:

@@ -23,7 +23,9 @@ from bookguard.llm.text import blocks, words
 from bookguard.sources.tables import read_source
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+# Words encoded at once; the tokenizer's own results take far more memory than their ids.
+ENCODED_WORDS = 4096
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,9 @@ class WordEncoder:
         distinct = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._encode([w for w in distinct if w not in self.known])
+        new = [w for w in distinct if w not in self.known]
+        for k in range(0, len(new), ENCODED_WORDS):
+            self._encode(new[k : k + ENCODED_WORDS])
         parts = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
         pool = np.frombuffer(b"".join(parts), dtype="<u4")
