@@ -24,7 +24,7 @@ from bookguard.sources.io import stage_result
 from bookguard.sources.tables import read_source
 
 SHINGLE = 5
-GROUPS = 128
+GROUP_BITS = 7
 FANOUT = 16
 _PLACES = mix(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 
@@ -74,8 +74,15 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def point(shingles: np.ndarray) -> np.ndarray:
-    """Shingles by group, in counts that do not overflow for the longest text."""
-    return np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<i4")
+    """Shingles by group; the groups double in number until they hold eight shingles or fewer on average."""
+    bits = max(GROUP_BITS, (len(shingles) // 8).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2")
+
+
+def _least_sum(p: np.ndarray, q: np.ndarray) -> int:
+    """Summed minima of two points, after the finer one's groups are merged into those of the other."""
+    n = min(len(p), len(q))
+    return int(np.minimum(p.reshape(n, -1).sum(1), q.reshape(n, -1).sum(1)).sum())
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +138,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype="<i4").reshape(-1, GROUPS)
+def _points(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u2") for x in column.to_pylist()]
 
 
 def _bounded(rules: Similarity) -> Callable:
@@ -140,8 +147,9 @@ def _bounded(rules: Similarity) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p, q = _points(batch.column("point_a")), _points(batch.column("point_b"))
-            possible = np.minimum(p, q).sum(1) >= rules.least_overlap(p.sum(1) + q.sum(1))
+            pairs = list(zip(_points(batch.column("point_a")), _points(batch.column("point_b")), strict=True))
+            sizes = np.array([p.sum(dtype=np.int64) + q.sum(dtype=np.int64) for p, q in pairs], np.int64)
+            possible = np.array([_least_sum(p, q) for p, q in pairs], np.int64) >= rules.least_overlap(sizes)
             yield batch.select(["a", "b"]).filter(pa.array(possible))
 
     return run
@@ -199,7 +207,7 @@ def _searched(rules: Similarity) -> Callable:
         table = table.combine_chunks().sort_by([("cell", "ascending"), ("part", "ascending"), ("other", "ascending")])
         key = np.column_stack([table.column(c).to_numpy() for c in ("cell", "part", "other")])
         ids, parts = table.column("id").to_numpy(), table.column("component").to_numpy()
-        points = _points(table.column("point"))
+        points = np.array([p.reshape(1 << GROUP_BITS, -1).sum(1) for p in _points(table.column("point"))], np.int64)
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
