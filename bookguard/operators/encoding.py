@@ -1,8 +1,7 @@
 """Categorical encodings with a vocabulary fixed at fit time.
 
-The vocabulary of a categorical column is small by nature (a handful of
-payment types), so it is collected once, with a bound check, and every
-indicator or code is then a plain column expression over the rows.
+The distinct values of the column are read once: indicator columns need their
+names, and codes are joined to the rows by value.
 """
 
 from __future__ import annotations
@@ -12,14 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1000
 
-
-def category_values(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list:
+def category_values(df: DataFrame, col: str) -> list:
     """Sorted distinct non-NULL values of ``col`` (code-point order for text)."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories; not a categorical column")
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().collect()
     values = [r[0] for r in rows]
     if values and isinstance(values[0], str):
         return sorted(values, key=lambda v: v.encode("utf-8"))
@@ -43,12 +38,11 @@ def one_hot(df: DataFrame, col: str, categories: Sequence | None = None, prefix:
 def label_encode(df: DataFrame, col: str, categories: Sequence | None = None, out: str | None = None) -> DataFrame:
     """Replace ``col`` by its 0-based position among the sorted categories, in place."""
     cats = list(categories) if categories is not None else category_values(df, col)
-    code = None
-    for i, v in enumerate(cats):
-        code = F.when(F.col(col) == F.lit(v), F.lit(i)) if code is None else code.when(F.col(col) == F.lit(v), F.lit(i))
-    code = F.lit(None) if code is None else code
+    kind = df.schema[col].dataType.simpleString()
+    codes = df.sparkSession.createDataFrame(list(zip(cats, range(len(cats)))), f"_category {kind}, _code int")
+    coded = df.join(codes, df[col] == codes["_category"], "left")
     name = out or f"{col}_code"
-    return df.select(*[code.cast("int").alias(name) if c == col else F.col(c) for c in df.columns])
+    return coded.select(*[F.col("_code").alias(name) if c == col else df[c] for c in df.columns])
 
 
 def impute(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

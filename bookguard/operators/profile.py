@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookguard.operators.reuse import reuse
+
 NUMERIC = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
 
@@ -191,25 +193,6 @@ def _complete_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [c for c in cols if bad[c] == 0]
 
 
-def _mllib_matrix(df: DataFrame, cols: Sequence[str], method: str) -> dict:
-    """Correlation of complete columns with MLlib's one-pass (Pearson) or
-    distributed-rank (Spearman) matrix; constant columns give NULL."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(rows).select("_features")
-    if rows.limit(2).count() < 2:
-        return {(x, y): None for x in cols for y in cols}
-    m = Correlation.corr(vec, "_features", method).first()[0].toArray()
-    out = {}
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            v = float(m[i, j])
-            out[(x, y)] = None if math.isnan(v) else max(-1.0, min(1.0, v))
-    return out
-
-
 def _pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict:
     """Pearson r over pairwise-complete finite rows, one aggregate for all pairs."""
     vals = {}
@@ -235,10 +218,7 @@ def _pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete finite rows; NULL when undefined."""
     cols = list(cols)
-    complete = _complete_columns(df, cols)
-    values = _mllib_matrix(df, complete, "pearson") if complete else {}
-    rest = [(x, y) for i, x in enumerate(cols) for y in cols[i:] if (x, y) not in values]
-    values.update(_pairwise_pearson(df, rest))
+    values = _pairwise_pearson(df, [(x, y) for i, x in enumerate(cols) for y in cols[i:]])
     rows = [(x, y, values.get((x, y))) for x in cols for y in cols]
     return df.sparkSession.createDataFrame(rows, "x string, y string, r double")
 
@@ -269,7 +249,7 @@ def average_ranks(df: DataFrame, cols: Sequence[str], bins: int = 1024) -> DataF
         return out.select(*[F.lit(None).cast("double").alias(c) for c in cols])
     long = base.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     counts = long.groupBy("_c", "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.persist()
+    counts = reuse(counts)
     totals = counts.groupBy("_c", "_b").agg(F.sum("_n").alias("_t")).collect()
     acc, offsets = {}, []
     for r in sorted(totals, key=lambda r: (r["_c"], r["_b"])):
@@ -290,13 +270,13 @@ def average_ranks(df: DataFrame, cols: Sequence[str], bins: int = 1024) -> DataF
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of average ranks for every ordered pair.
 
-    Complete columns use MLlib's distributed Spearman matrix; a pair involving a
-    column with missing or infinite values is ranked again over the rows where
-    both are finite.
+    Complete columns are ranked once; a pair involving a column with missing or
+    infinite values is ranked again over the rows where both are finite.
     """
     cols = list(cols)
     complete = _complete_columns(df, cols)
-    values = _mllib_matrix(df, complete, "spearman") if complete else {}
+    ranked = average_ranks(df, complete) if complete else df
+    values = _pairwise_pearson(ranked, [(x, y) for i, x in enumerate(complete) for y in complete[i:]])
     for i, x in enumerate(cols):
         for y in cols[i:]:
             if (x, y) in values:

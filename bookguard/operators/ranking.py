@@ -12,6 +12,7 @@ holds a whole class.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,9 +89,10 @@ def largest_remainder(counts: dict, share: float) -> dict:
     """Places per class for a share of all rows: ``ceil(share * n)`` in total,
     ``floor(share * n_c)`` each, remaining places to the largest fractional
     parts, ties to the larger class."""
+    share = Fraction(str(share))
     n = sum(counts.values())
-    total = math.ceil(round(share * n, 9))
-    base = {c: math.floor(round(share * k, 9)) for c, k in counts.items()}
+    total = math.ceil(share * n)
+    base = {c: math.floor(share * k) for c, k in counts.items()}
     rest = total - sum(base.values())
     order = sorted(counts, key=lambda c: (-(share * counts[c] - base[c]), -counts[c], str(c)))
     for c in order[: max(rest, 0)]:

@@ -1,15 +1,17 @@
 """Keeping an intermediate result that several later steps read.
 
-A persisted result is computed once; if an executor holding part of it is
-lost, Spark recomputes only the lost partitions from lineage.
+The result is written once to a new folder of the shared state folder and read
+back, so a lost executor costs a re-read, and a later call with changed inputs
+never meets an old result.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from bookguard.sources.io import stage_result
+
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` in memory, spilling to disk, for reuse by several actions."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Store ``df`` for reuse by several actions."""
+    return stage_result(df, "reused")

@@ -12,6 +12,7 @@ from bookguard.operators.relational import (
     booking_payments,
     in_window,
     resolve_client,
+    resolved_accounts,
     window_condition,
     with_application,
 )
@@ -329,3 +330,33 @@ def booking_payload_fields(log: DataFrame) -> DataFrame:
 
 def booking_payload_fields_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return booking_payload_fields(read_sources(spark, source_dir).booking_log)
+
+
+def join_fanout(payments: DataFrame, accounts: DataFrame, baselines: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Per dimension join, how many keys match several rows and would multiply or arbitrarily pick bookings.
+
+    The inputs are the distinct rows each join would read.  NULL keys match
+    nothing and are not counted.  Columns: join_name, keys, multi_keys, max_rows.
+    """
+    sides = {
+        "payments": (payments, ["booking_ref"]),
+        "accounts": (accounts, ["_user_key"]),
+        "baselines": (baselines, ["hotel_code", "arrival_month"]),
+        "destinations": (destinations, ["destination_id"]),
+    }
+    out = None
+    for name, (rows, keys) in sides.items():
+        sizes = rows.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        row = sizes.agg(
+            F.lit(name).alias("join_name"), F.count("n").alias("keys"), F.count_if(F.col("n") > 1).alias("multi_keys"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("max_rows"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def join_fanout_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    accounts = resolved_accounts(s.api_accounts).where("client_id is not null").distinct()
+    hotel_beds = s.destinations.where(F.col("company") == "HBD")
+    return join_fanout(booking_payments(s.payment_audit, DEFAULT), accounts, s.price_stats.distinct(), hotel_beds)

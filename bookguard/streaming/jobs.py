@@ -110,7 +110,7 @@ def stream_booking_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     root = stream_root(spark, "booking_scores", source_dir) + "-" + model_path.rsplit("/", 1)[-1][:8]
     feature_rows = run.table.drop("split")
     feature_rows.write.mode("ignore").parquet(f"{root}/features")
-    stream = spark.readStream.schema(feature_rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/features")
+    stream = spark.readStream.schema(feature_rows.schema).parquet(f"{root}/features")
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(numeric_features(stream, run.features)).select(

@@ -33,12 +33,8 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(_stream_path(spark, source_path(source_dir, name)))
-    )
+def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(_stream_path(spark, source_path(source_dir, name)))
 
 
 def land(spark: SparkSession, stream: DataFrame, root: str, name: str) -> DataFrame:
