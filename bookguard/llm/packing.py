@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from bookguard.llm.text import blocks, words
 from bookguard.sources.tables import read_source
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 # Words encoded at once; the tokenizer's own results take far more memory than their ids.
 ENCODED_WORDS = 4096
 
@@ -51,6 +52,7 @@ class WordEncoder:
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark = next((t.content for t in special.values() if t.special), "")
         self.mark_id = self.tokenizer.token_to_id(self.mark) if self.mark else None
+        self.lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def _encode(self, new: list[str]) -> None:
@@ -58,15 +60,18 @@ class WordEncoder:
         runs = [plain[k : k + 64] for k in range(0, len(plain), 64)]
         for run, found in zip(runs, self.tokenizer.encode_batch_fast([self.mark.join(r) for r in runs], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype="<u4")
-            parts = np.split(ids, np.flatnonzero(ids == self.mark_id))
-            self.known |= zip(run, (p[bool(k) :].tobytes() for k, p in enumerate(parts)), strict=True)
+            data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+            for word, start, end in zip(run, [0, *(m + 4 for m in marks)], [*marks, len(data)], strict=True):
+                self.known[word] = data[start:end]
         rest = [w for w in new if not self.mark or "<" in w]
         for w, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[w] = np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text followed by ``end_id``; a null text has ``end_id`` alone."""
-        codes, offsets, distinct = words(texts, lower=False)
+        # The tokenizer lower-cases too, but reads its special tokens in the case they come in.
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        codes, offsets, distinct = words(texts, lower=self.lower and not special)
         distinct = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
