@@ -207,12 +207,18 @@ def _searched(rules: Similarity) -> Callable:
         table = table.combine_chunks().sort_by([("cell", "ascending"), ("part", "ascending"), ("other", "ascending")])
         key = np.column_stack([table.column(c).to_numpy() for c in ("cell", "part", "other")])
         ids, parts = table.column("id").to_numpy(), table.column("component").to_numpy()
-        points = np.array([p.reshape(1 << GROUP_BITS, -1).sum(1) for p in _points(table.column("point"))], np.int64)
+        fine = _points(table.column("point"))
+        points = np.array([p.reshape(1 << GROUP_BITS, -1).sum(1) for p in fine], np.int64)
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
             found.append(ids[a:b][tree_pairs(points[a:b], parts[a:b], rules)])
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        # The tree compares coarse points; the full ones leave fewer pairs.
+        place = dict(zip(ids.tolist(), range(len(ids)), strict=True))
+        both = [(fine[place[a]], fine[place[b]]) for a, b in pairs.tolist()]
+        sizes = np.array([p.sum(dtype=np.int64) + q.sum(dtype=np.int64) for p, q in both], np.int64)
+        pairs = pairs[np.array([_least_sum(p, q) for p, q in both], np.int64) >= rules.least_overlap(sizes)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return run
@@ -288,10 +294,14 @@ def _remaining_pairs(members: DataFrame, holders: DataFrame, rules: Similarity)
     parts = F.ceil(F.col("members") / rules.cell).cast("int")
     rows = members.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-    rows = rows.select("cell", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"), "id", "component")
+    rows = rows.select("cell", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"), F.col("star.id").alias("star"), "id", "component")
     rows = stage_result(rows, "searches")
     buckets = max(1, rows.count() // 20_000)
-    rows = rows.join(holders.select("id", "point"), "id").withColumn("bucket", F.pmod(F.xxhash64("cell", "part", "other"), F.lit(buckets)))
+    # Cells with one star share most of their pairs, so they are searched together, up to a number of rows that fits a task.
+    near = ["star", "part", "other"]
+    shares = rows.groupBy(*near).agg(F.ceil(F.count("id") / 50_000).alias("shares"))
+    rows = rows.join(shares, near).withColumn("bucket", F.pmod(F.xxhash64(*near, F.pmod(F.xxhash64("cell"), F.col("shares"))), F.lit(buckets)))
+    rows = rows.join(holders.select("id", "point"), "id").drop("star", "shares")
     return rows.groupBy("bucket").applyInArrow(_searched(rules), "a long, b long").distinct()
 
 
