@@ -72,7 +72,7 @@ class WordEncoder:
         # The tokenizer lower-cases too, but reads its special tokens in the case they come in.
         special = pc.any(pc.match_substring(texts, "<|")).as_py()
         codes, offsets, distinct = words(texts, lower=self.lower and not special)
-        distinct = distinct.to_pylist()
+        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
