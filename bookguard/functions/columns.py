@@ -32,7 +32,25 @@ def json_string(payload: ColumnOrName, path: str, parsed: bool = False) -> Colum
     ``true``/``false``; numbers in their shortest decimal form.
     """
     variant = _col(payload) if parsed else parse_json(payload)
-    return F.try_variant_get(variant, "$." + path, "string")
+    text = F.try_variant_get(variant, "$." + path, "string")
+    # Numbers written with an exponent are read as doubles, whose text is like 1000.0 or 1.0E-7.
+    value = F.try_variant_get(variant, "$." + path, "variant")
+    is_double = text.rlike(r"^-?[0-9]+\.([0-9]+E-?[0-9]+|0)$") & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(is_double, _plain_decimal(text)).otherwise(text)
+
+
+def _plain_decimal(text: Column) -> Column:
+    """The text of a double without exponent, trailing zeros or a bare decimal point."""
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "^-", ""), r"\.0$", "")
+    exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).try_cast("int")).otherwise(F.lit(0))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    places = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), places - F.length(digits)))
+    split = F.concat(F.substring(digits, F.lit(1), places), F.lit("."), F.substring(digits, places + 1, F.length(digits)))
+    plain = F.when(places <= 0, below_one).when(places >= F.length(digits), whole).otherwise(split)
+    return F.concat(sign, plain)
 
 
 def default_if_null(c: ColumnOrName, fallback) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookguard.config import DEFAULT, FraudConfig
 from bookguard.operators.relational import in_window, ledger_refs, with_application
 from bookguard.operators.temporal import first_per_key
+from bookguard.sources.io import store_table
 from bookguard.sources.tables import read_sources
 
 
@@ -81,8 +82,9 @@ def unmatched_case_reconciliation(cases: DataFrame, log: DataFrame, ledger: Data
 
 
 def confirmed_cases_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stage table ``confirmed_cases`` and return its rows."""
     s = read_sources(spark, source_dir)
-    return confirmed_cases(s.fraud_cases, s.booking_log)
+    return store_table(confirmed_cases(s.fraud_cases, s.booking_log), "confirmed_cases")
 
 
 def cases_in_log_or_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from bookguard.operators.relational import (
 from bookguard.operators.reuse import reuse
 from bookguard.operators.temporal import bucketed_row_number
 from bookguard.plans.labelled import labelled_bookings_from_sources
+from bookguard.sources.io import store_table
 from bookguard.sources.tables import read_sources
 
 FEATURE_COLUMNS = [
@@ -113,10 +114,14 @@ def encoded_features(features: DataFrame, categories=None) -> DataFrame:
     return one_hot(features, "payment_type", categories)
 
 
-def booking_features_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
+def _features_plan(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
     s = read_sources(spark, source_dir)
     labelled = labelled_bookings_from_sources(spark, source_dir, cfg)
-    return reuse(booking_features(labelled, s.sales_ledger, s.price_stats, s.destinations, cfg))
+    return booking_features(labelled, s.sales_ledger, s.price_stats, s.destinations, cfg)
+
+
+def booking_features_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
+    return reuse(_features_plan(spark, source_dir, cfg))
 
 
 def encoded_features_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
@@ -127,11 +132,13 @@ def encoded_features_from_sources(spark: SparkSession, source_dir: str, cfg: Fra
 
 
 def booking_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return booking_features_from_sources(spark, source_dir)
+    """Replace the stage table ``booking_features`` and return its rows."""
+    return store_table(_features_plan(spark, source_dir), "booking_features")
 
 
 def encoded_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return encoded_features_from_sources(spark, source_dir)
+    """Replace the stage table ``encoded_features`` and return its rows."""
+    return store_table(encoded_features_from_sources(spark, source_dir), "encoded_features")
 
 
 def prior_booking_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from bookguard.operators.temporal import (
 )
 from bookguard.operators.reuse import reuse
 from bookguard.plans.cases import confirmed_cases
+from bookguard.sources.io import store_table
 from bookguard.sources.tables import read_sources
 
 LABELLED_COLUMNS = [
@@ -150,17 +151,22 @@ def booking_projection(
     )
 
 
-def labelled_bookings_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
+def _labelled_plan(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
     s = read_sources(spark, source_dir)
     confirmed = confirmed_cases(s.fraud_cases, s.booking_log, cfg)
-    return reuse(labelled_bookings(s.booking_log, confirmed, s.payment_audit, s.api_accounts, s.logins, cfg))
+    return labelled_bookings(s.booking_log, confirmed, s.payment_audit, s.api_accounts, s.logins, cfg)
+
+
+def labelled_bookings_from_sources(spark: SparkSession, source_dir: str, cfg: FraudConfig = DEFAULT) -> DataFrame:
+    return reuse(_labelled_plan(spark, source_dir, cfg))
 
 
 # ---------------------------------------------------------------- jobs
 
 
 def labelled_bookings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return labelled_bookings_from_sources(spark, source_dir)
+    """Replace the stage table ``labelled_bookings`` and return its rows."""
+    return store_table(_labelled_plan(spark, source_dir), "labelled_bookings")
 
 
 def failed_logins_24h_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bookguard.config import DEFAULT, FraudConfig
 from bookguard.plans.cases import confirmed_cases
 from bookguard.plans.features import booking_features, encoded_features
 from bookguard.plans.labelled import labelled_bookings
-from bookguard.sources.io import find_version, materialize
+from bookguard.sources.io import find_version, make_current, materialize
 from bookguard.sources.tables import read_sources, source_path
 
 STAGES = ["confirmed_cases", "labelled_bookings", "booking_features", "encoded_features"]
@@ -34,7 +34,7 @@ def rebuild_feature_tables(spark: SparkSession, source_dir: str, cfg: FraudConfi
     """Write the four stage tables in order, each read back from its stored version.
 
     A stage whose complete version for the same inputs already exists is
-    skipped, so a run stopped at any point resumes without duplicating rows;
+    made current again instead of written, so a run stopped at any point resumes without duplicating rows;
     every write is a new version that becomes visible only when committed.
     """
     s = read_sources(spark, source_dir)
@@ -50,6 +50,8 @@ def rebuild_feature_tables(spark: SparkSession, source_dir: str, cfg: FraudConfi
         path = find_version(spark, stage, fp)
         if path is None:
             path = materialize(builders[stage](prev), stage, fp)
+        else:
+            make_current(spark, stage, path)
         prev = spark.read.parquet(path)
         counts.append((stage, prev.count()))
     return spark.createDataFrame(counts, "stage string, row_count bigint")

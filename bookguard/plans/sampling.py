@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookguard.operators.ranking import downsample, shuffle_rows, stratified_folds, stratified_sample, stratified_split
 from bookguard.plans.features import booking_features_from_sources, encoded_features_from_sources, label_encoded_features
+from bookguard.sources.io import store_table
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -49,7 +50,8 @@ def downsample_negatives_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balanced_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return balanced_features(booking_features_from_sources(spark, source_dir))
+    """Replace the stage table ``balanced_features`` and return its rows."""
+    return store_table(balanced_features(booking_features_from_sources(spark, source_dir)), "balanced_features")
 
 
 def shuffled_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Everything lives under the shared state folder (``spark.checkpoint.dir``).  A
 stage table is a folder of versions; each write goes to a new version folder,
 and a version counts only once Spark has committed it (``_SUCCESS`` present),
 so a reader never sees a half-written table and a stopped write leaves the
-previous version current.  A run log is one Parquet folder that only ever gets
+previous version current.  Numbered marker files name the version that is
+current, which need not be the newest one.  A run log is one Parquet folder that only ever gets
 new files.
 """
 
@@ -49,8 +50,31 @@ def find_version(spark: SparkSession, name: str, fingerprint: str) -> str | None
     return matches[-1] if matches else None
 
 
+def _markers(spark: SparkSession, name: str) -> list[str]:
+    """Names of the marker files of a stage table, ``<number>__<version folder>``, oldest first."""
+    fs, p, _ = _fs(spark, f"{table_root(spark, name)}/_current")
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The version folder that readers of a stage table get, if there is one."""
+    markers = _markers(spark, name)
+    return f"{table_root(spark, name)}/{markers[-1].split('__', 1)[1]}" if markers else None
+
+
+def make_current(spark: SparkSession, name: str, path: str) -> None:
+    """Let readers of stage table ``name`` get the committed version ``path`` from now on."""
+    version = path.rsplit("/", 1)[-1]
+    markers = _markers(spark, name)
+    if markers and markers[-1].split("__", 1)[1] == version:
+        return
+    number = int(markers[-1].split("__", 1)[0]) + 1 if markers else 1
+    fs, p, _ = _fs(spark, f"{table_root(spark, name)}/_current/{number:012d}__{version}")
+    fs.create(p).close()
+
+
 def materialize(df: DataFrame, name: str, fingerprint: str = "any") -> str:
-    """Write ``df`` as a new version of stage table ``name``; returns its path.
+    """Write ``df`` as the new current version of stage table ``name``; returns its path.
 
     The version folder is named by write time and the input fingerprint, so a
     restarted run can find a complete result for the same inputs.
@@ -59,15 +83,21 @@ def materialize(df: DataFrame, name: str, fingerprint: str = "any") -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{table_root(spark, name)}/v{stamp}__{fingerprint}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
+    make_current(spark, name, path)
     return path
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace stage table ``name`` by ``df`` and return the stored rows."""
+    return df.sparkSession.read.parquet(materialize(df, name))
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """The current (newest committed) version of a stage table."""
-    versions = committed_versions(spark, name)
-    if not versions:
+    """The current version of a stage table."""
+    path = current_version(spark, name)
+    if path is None:
         raise FileNotFoundError(f"stage table {name} has no committed version")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(path)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, log_name: str, path: str | None = None) -> DataFrame:
