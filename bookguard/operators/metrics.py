@@ -9,8 +9,10 @@ window holds all scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,19 +104,17 @@ def binned_prefix(counts: DataFrame, cols: Sequence[str], descending: bool, bins
     """Add ``cum_<c>``: sums of ``cols`` over rows with score at or beyond each row's
     score in the given direction (inclusive).
 
-    Scores are cut into equal-width bins between their extremes; bin totals
-    (at most ``bins`` rows) are collected into offsets and the running sums run
-    inside bins.
+    Approximate quantiles of the distinct scores cut them into bins of about
+    equal size, however skewed they are; bin totals (at most ``bins`` rows) are
+    collected into offsets and the running sums run inside bins.  NULL scores
+    are left out.
     """
-    ext = counts.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
-    lo, hi = ext["lo"], ext["hi"]
-    if lo is None:
-        return counts.select("*", *[F.lit(0).cast("bigint").alias(f"cum_{c}") for c in cols])
-    width = (hi - lo) or 1.0
-    b = F.least(F.floor((F.col("score") - F.lit(lo)) / F.lit(width) * bins), F.lit(bins - 1)).cast("int")
-    if descending:
-        b = F.lit(bins - 1) - b
-    keyed = counts.withColumn("_bin", b)
+    counts = counts.where(F.col("score").isNotNull())
+    cuts = counts.approxQuantile("score", [k / bins for k in range(1, bins)], 0.25 / bins)
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)} or {0.0}), math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="score", outputCol="_bin", handleInvalid="keep")
+    b = F.col("_bin").cast("int")
+    keyed = cutter.transform(counts).withColumn("_bin", -b if descending else b)
     totals = keyed.groupBy("_bin").agg(*[F.sum(c).alias(c) for c in cols]).collect()
     acc = {c: 0 for c in cols}
     offsets = []
@@ -165,7 +165,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return agg.select(
-        F.when((p == 0) | (n == 0), F.lit(None).cast("double")).otherwise(F.col("_u") / (p * n)).alias("auc"),
+        F.when((p == 0) | (n == 0), F.lit(None).cast("double")).otherwise(F.col("_u") / (p.cast("double") * n.cast("double"))).alias("auc"),
         p.cast("bigint").alias("positives"), n.cast("bigint").alias("negatives"),
     )
 
