@@ -1,11 +1,17 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Words are dishes of one restaurant over the whole corpus.  A customer who opens a
-new table draws its word from a letter model: restaurants for the last three
+Each word has a restaurant for the words that follow it.  A customer who opens a
+new table there is a customer of one restaurant over the whole corpus, where new
+tables draw their word from a letter model: restaurants for the last three
 bytes of a word, each sharing its parent with all contexts that end alike.
 Seating is sampled by Gibbs sweeps, and the predictive probabilities of several
 sweeps are averaged.  Words never seen in training are one outcome together: it has
 all probability that the letter model gives to other spellings than the known ones.
+
+A text starts and ends with the empty word, so each of its words is predicted once
+and precedes another once.  Its score is therefore a sum of one weight for each word
+(its own probability, and the share its restaurant leaves to new tables) and one for
+each pair of neighbours that training has seen.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookguard.llm.text import blocks, string_hashes, words
@@ -154,6 +160,25 @@ def word_grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, starts
 
 
+def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return after ^ (before << 1 | (before >> 63 & 1))
+
+
+def _pairs(codes: np.ndarray, offsets: np.ndarray, empty: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word and each text's end, and these themselves; ``empty`` is the code of the empty word."""
+    after = np.insert(codes, offsets[1:], empty)
+    return np.append(empty, after[:-1])[: len(after)], after
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        codes, offsets, distinct = words(block.column("text"))
+        h = np.append(string_hashes(distinct).view(np.int64), 0)
+        before, after = _pairs(codes, offsets, len(distinct))
+        found, n = np.unique(before * len(h) + after, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"before": h[found // len(h)], "after": h[found % len(h)], "n": n.astype(np.int64)})
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each block with their number; the empty word stands for a text's end."""
     for block in blocks(batches, "text"):
@@ -181,34 +206,62 @@ class Sweep:
 
 
 def _seated(sweep: Sweep, total: float, d: float, seed: int, kept: bool) -> Callable:
-    """Add each word's predictive probability to column mass if ``kept``, and seat its customers anew."""
+    """Each word's predictive probability p, also added to column mass if ``kept``, and its customers seated anew."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for block in blocks(batches, "word"):
             n, tables, mass = (block.column(c).to_numpy() for c in ("n", "tables", "mass"))
             new = np.exp(sweep.letters.log_words(block.column("word")) + sweep.log_new)
-            if kept:
-                mass = mass + n / total - d * tables / total + new
-            yield pa.RecordBatch.from_pydict(
-                {"word": block.column("word"), "h": block.column("h"), "n": n, "tables": seat(n, new * total, d, rng), "mass": mass}
-            )
+            p = n / total - d * tables / total + new
+            made = {"tables": seat(n, new * total, d, rng), "mass": mass + p if kept else mass, "p": p}
+            yield pa.RecordBatch.from_pydict({c: block.column(c) for c in ("word", "h", "count", "n", "open")} | made)
+
+    return run
+
+
+def _seated_pairs(d: float, seed: int) -> Callable:
+    """Tables of each pair beyond the first; ``weight`` is the mass of opening one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(batch.column("n").to_numpy(), batch.column("weight").to_numpy(), d, rng)
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("before", "after", "n")} | {"more": tables - 1})
 
     return run
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "word"):
-        made = {"h": string_hashes(block.column("word")).view(np.int64), "tables": np.ones(block.num_rows, np.int64), "mass": np.zeros(block.num_rows)}
-        yield pa.RecordBatch.from_pydict({"word": block.column("word"), "n": block.column("n")} | made)
+        yield pa.RecordBatch.from_pydict({"word": block.column("word"), "count": block.column("n"), "h": string_hashes(block.column("word")).view(np.int64)})
+
+
+def _join_words(pairs: DataFrame, known: DataFrame, rules: Seating) -> DataFrame:
+    """Add to pairs the open tables behind their first word and the probability p of their second; ``known``: h, count, open, p.
+
+    Frequent words are sent to all tasks, so no task gets all pairs of one word.
+    """
+    frequent = stage_result(known.orderBy(F.desc("count"), "h").limit(rules.frequent), "frequent-words")
+    for side, column in (("before", "open"), ("after", "p")):
+        near, far = (x.select(F.col("h").alias(side), column) for x in (frequent, known))
+        pairs = pairs.join(F.broadcast(near), side).unionByName(pairs.join(F.broadcast(near), side, "left_anti").join(far, side))
+    return pairs
+
+
+def _by_word(pairs: DataFrame, tables: Column) -> DataFrame:
+    """Tables of the pairs by word: ``opened`` where it comes first, ``sent`` where it comes second."""
+    ends = F.explode(F.array(F.struct(F.col("before").alias("h"), tables.alias("opened"), F.lit(0).alias("sent")), F.struct(F.col("after").alias("h"), F.lit(0).alias("opened"), tables.alias("sent"))))
+    return pairs.select(ends.alias("x")).groupBy("x.h").agg(F.sum("x.opened").alias("opened"), F.sum("x.sent").alias("sent"))
 
 
 @dataclass
 class LanguageModel:
-    """``vocabulary``: h (hash), n and log10 p of every training word; ``frequent``: the same of the most frequent ones.
-    ``unseen``: log10 probability that a word is none of them."""
+    """``vocabulary``: h (hash), n and weight p of every training word; ``frequent``: the same of the most frequent ones.
+    ``pairs``: h and weight p of every pair of neighbours.  ``unseen``: log10 probability that a word is no training word."""
 
     vocabulary: DataFrame
+    pairs: DataFrame
     frequent: tuple[np.ndarray, np.ndarray, np.ndarray]
     unseen: float
     tokens: int
@@ -218,31 +271,63 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, rules: Seating = Seating()) -> LanguageModel:
     """Learn from column text of ``docs``; null texts count as empty, and no text at all leaves the letters uniform."""
     counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    state = "word string, h long, n long, tables long, mass double"
-    vocabulary = stage_result(counts.where("n > 0").mapInArrow(_hashed, "word string, n long, h long, tables long, mass double"), "vocabulary")
-    size = vocabulary.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    tokens, types, d = size[0] or 0, size[1], discount(size[2], size[3])
-    total = tokens + rules.strength
+    pairs = docs.select("text").mapInArrow(_pair_counts, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    pairs = stage_result(pairs, "word-pairs")
+    size = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    behind = discount(*size)
+    # Every pair has one table at least, and only repeated pairs can have more.
+    least = _by_word(pairs, F.lit(1).cast("long"))
+    counted = counts.where("n > 0").mapInArrow(_hashed, "word string, count long, h long").join(least, "h")
+    vocabulary = stage_result(counted.withColumns({"tables": F.lit(1).cast("long"), "mass": F.lit(0.0)}), "vocabulary")
+    least = vocabulary.select("h", F.col("opened").alias("least_open"), F.col("sent").alias("least_n"))
+    vocabulary = vocabulary.withColumnsRenamed({"opened": "open", "sent": "n"})
+    tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("n")).first()
+    repeated = pairs.where("n > 1").withColumn("more", F.lit(0).cast("long"))
+    state = "word string, h long, count long, n long, open long, tables long, mass double, p double"
     for k in range(rules.sweeps):
         grams = vocabulary.mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
         grams = grams.orderBy(F.desc("n"), "gram").limit(rules.grams).toPandas()
-        tables = vocabulary.agg(F.sum("tables")).first()[0] or 0
+        size = vocabulary.agg(F.sum("n"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+        total, d = (size[0] or 0) + rules.strength, discount(size[2], size[3])
         letters = LetterModel(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64), rules.strength, np.random.default_rng([rules.seed, k]))
-        sweep = Sweep(letters, float(np.log((rules.strength + d * tables) / total)))
-        kept = k >= rules.burn
-        vocabulary = stage_result(vocabulary.mapInArrow(_seated(sweep, total, d, rules.seed + k, kept), state), "seated-words")
-    kept = rules.sweeps - rules.burn
-    known = (vocabulary.agg(F.sum("mass")).first()[0] or 0.0) / kept
+        sweep = Sweep(letters, float(np.log((rules.strength + d * (size[1] or 0)) / total)))
+        vocabulary = stage_result(vocabulary.mapInArrow(_seated(sweep, total, d, rules.seed + k, k >= rules.burn), state), "seated-words")
+        weight = ((rules.strength + behind * F.col("open")) * F.col("p")).alias("weight")
+        joined = _join_words(repeated.select("before", "after", "n"), vocabulary.select("h", "count", "open", "p"), rules)
+        repeated = joined.select("before", "after", "n", weight).mapInArrow(_seated_pairs(behind, rules.seed + k), "before long, after long, n long, more long")
+        repeated = stage_result(repeated, "seated-pairs")
+        added = _by_word(repeated.where("more > 0"), F.col("more"))
+        vocabulary = vocabulary.drop("n", "open", "p").join(least, "h").join(added, "h", "left")
+        n = F.col("least_n") + F.coalesce("sent", F.lit(0))
+        vocabulary = vocabulary.select("word", "h", "count", n.alias("n"), (F.col("least_open") + F.coalesce("opened", F.lit(0))).alias("open"), F.least("tables", n).alias("tables"), "mass")
+        vocabulary = stage_result(vocabulary, "vocabulary")
+    vocabulary = vocabulary.select("h", "count", "open", (F.col("mass") / (rules.sweeps - rules.burn)).alias("p"))
+    known = vocabulary.agg(F.sum("p")).first()[0] or 0.0
     unseen = float(np.log10(max(1 - known, 1 / (total + types))))
-    vocabulary = vocabulary.select("h", "n", F.log10(F.col("mass") / kept).alias("p"))
+    seats = pairs.where("n = 1").withColumn("more", F.lit(0).cast("long")).unionByName(repeated)
+    new = rules.strength + behind * F.col("open")
+    own = F.log10(1 + (F.col("n") - behind * (F.col("more") + 1)) / (new * F.col("p")))
+    before, after = F.col("before"), F.col("after")
+    h = after.bitwiseXOR(F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)))
+    pairs = stage_result(_join_words(seats, vocabulary, rules).select(h.alias("h"), own.alias("p")), "pair-weights")
+    vocabulary = vocabulary.select("h", F.col("count").alias("n"), (F.log10("p") + F.log10(new / (rules.strength + F.col("count")))).alias("p"))
+    vocabulary = stage_result(vocabulary, "word-weights")
     top = vocabulary.orderBy(F.desc("n"), "h").limit(rules.frequent).toPandas()
     h = top["h"].to_numpy(np.int64)
     order = np.argsort(h)
-    return LanguageModel(vocabulary, (h[order], top["n"].to_numpy(np.int64)[order], top["p"].to_numpy(float)[order]), unseen, tokens, types)
+    return LanguageModel(vocabulary, pairs, (h[order], top["n"].to_numpy(np.int64)[order], top["p"].to_numpy(float)[order]), unseen, tokens, types)
+
+
+OWN = pa.struct({"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+
+
+def _rows(row: np.ndarray, h: np.ndarray, n: np.ndarray, pair: bool, own: pa.Array | None = None) -> pa.RecordBatch:
+    own = pa.nulls(len(row), OWN) if own is None else own
+    return pa.RecordBatch.from_pydict({"row": row, "h": h, "n": n.astype(np.int64), "pair": np.full(len(row), pair), "own": own})
 
 
 def _scored(frequent: tuple[np.ndarray, np.ndarray, np.ndarray], scale: float) -> Callable:
-    """Per text a row with the sums over frequent words, and a row for each other word with its number there."""
+    """Per text a row with the sums over frequent words, and a row for each other word and each pair with its number there."""
     known, count, p = frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,33 +335,23 @@ def _scored(frequent: tuple[np.ndarray, np.ndarray, np.ndarray], scale: float) -
         for block in blocks(batches, "text"):
             codes, offsets, distinct = words(block.column("text"))
             distinct = pa.concat_arrays([distinct.cast(pa.string()), pa.array([""])])
-            # Every text ends with the empty word.
-            text = np.append(np.repeat(np.arange(block.num_rows), np.diff(offsets)), np.arange(block.num_rows))
-            codes = np.append(codes, np.full(block.num_rows, len(distinct) - 1))
+            before, codes = _pairs(codes, offsets, len(distinct) - 1)
+            text = np.repeat(np.arange(block.num_rows), np.diff(offsets) + 1)
             h = string_hashes(distinct).view(np.int64)
             at = _places(known, h)
             seen = at >= 0
             base = np.where(seen, np.log10(count[at] + 1) - scale, 0) if len(known) else np.zeros(len(h))
             score = np.where(seen, p[at], 0) if len(known) else base
             sums = [np.bincount(text, x[codes], minlength=block.num_rows) for x in (np.ones(len(h)), seen.astype(float), base, score)]
-            rare = ~seen[codes]
-            pairs, n = np.unique(text[rare] * len(h) + codes[rare], return_counts=True)
-            row, word = first + pairs // len(h), pairs % len(h)
+            made = {"doc_id": block.column("doc_id"), "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]}
             rows = first + np.arange(block.num_rows)
-            some, none = len(rows), np.zeros(len(row))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "row": np.append(rows, row),
-                    "doc_id": pa.concat_arrays([block.column("doc_id"), pa.nulls(len(row), pa.int64())]),
-                    # A text's own row joins no word: its key is that of no text and spreads over the partitions.
-                    "h": np.append(rows, h[word]),
-                    "n": np.append(np.zeros(some, np.int64), n),
-                    "n_tokens": np.append(sums[0], none).astype(np.int64),
-                    "n_known": np.append(sums[1], none).astype(np.int64),
-                    "base_score": np.append(sums[2], none),
-                    "score": np.append(sums[3], none),
-                }
-            )
+            # A text's own row joins no word: its key is that of no text and spreads over the partitions.
+            yield _rows(rows, rows, np.zeros(len(rows), np.int64), False, pa.StructArray.from_arrays([pa.array(x) for x in made.values()], list(made)))
+            rare = ~seen[codes]
+            found, n = np.unique(text[rare] * len(h) + codes[rare], return_counts=True)
+            yield _rows(first + found // len(h), h[found % len(h)], n, False)
+            pairs = _pair_hashes(h[before], h[codes])
+            yield _rows(first + text, pairs, np.ones(len(pairs), np.int64), True)
             first += block.num_rows
 
     return run
@@ -285,20 +360,26 @@ def _scored(frequent: tuple[np.ndarray, np.ndarray, np.ndarray], scale: float) -
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score, score, perplexity.
 
-    Both scores are log10 probabilities of the text's words and its end;
-    base_score is that of smoothed word frequencies.
+    Both scores are log10 probabilities of the text's words and its end: score of
+    each given the word before it, base_score by smoothed word frequencies.
     """
     scale = float(np.log10(model.tokens + model.types + 1))
-    columns = "row long, doc_id long, h long, n long, n_tokens long, n_known long, base_score double, score double"
+    columns = "row long, h long, n long, pair boolean, own struct<doc_id: long, n_tokens: long, n_known: long, base_score: double, score: double>"
     rows = docs.select("doc_id", "text").mapInArrow(_scored(model.frequent, scale), columns)
-    rows = rows.join(model.vocabulary.select("h", F.col("n").alias("c"), "p"), "h", "left")
-    base = F.log10(F.coalesce("c", F.lit(0)) + 1) - scale
+    no = F.lit(False)
+    weights = model.vocabulary.select("h", no.alias("pair"), F.col("n").alias("c"), "p")
+    weights = weights.union(model.pairs.select("h", ~no, F.lit(None).cast("long"), "p"))
+    # Pairs that training has not seen add nothing.
+    rows = rows.join(weights, ["h", "pair"], "left").where("not pair or p is not null")
+    zero = F.lit(0)
+    base = F.when(~F.col("pair"), F.col("n") * (F.log10(F.coalesce("c", zero) + 1) - scale)).otherwise(0)
+    p = F.coalesce("p", F.lit(model.unseen))
     sums = rows.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("n") * base).alias("base_score"),
-        F.sum(F.col("score") + F.col("n") * F.coalesce("p", F.lit(model.unseen))).alias("score"),
+        F.max("own.doc_id").alias("doc_id"),
+        F.sum("own.n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("own.n_known", zero) + F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.coalesce("own.base_score", zero) + base).alias("base_score"),
+        F.sum(F.coalesce("own.score", zero) + F.col("n") * p).alias("score"),
     )
     return sums.drop("row").withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 

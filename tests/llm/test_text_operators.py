@@ -224,6 +224,20 @@ def test_language_model_beats_word_frequencies(spark, docs, texts, empty):
     assert pitman_yor.score_documents(empty).count() == 0
 
 
+def test_language_model_follows_word_order(spark):
+    rows = [(i, "red fox blue whale " * (1 + i % 3)) for i in range(30)]
+    model = pitman_yor.train_language_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    known = ["red", "fox", "blue", "whale", "unknown"]
+    texts = ["", *known, *(f"{a} {b}" for a in known for b in known), "red fox blue whale", "fox red whale blue"]
+    out = pitman_yor.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    score = {texts[r.doc_id]: r.score for r in out.collect()}
+    assert score["red fox blue whale"] > score["fox red whale blue"] + 2
+    # The probabilities of all texts of any length add up to one.
+    single = np.array([10 ** score[a] for a in known])
+    longer = np.array([[10 ** (score[f"{a} {b}"] - score[a]) for b in known] for a in known])
+    assert abs(10 ** score[""] + single @ np.linalg.solve(np.eye(5) - longer, np.ones(5)) - 1) < 1e-6
+
+
 def test_toxicity_is_learned_from_positives_alone(spark, empty):
     rows = [(i, f"{_prose(i, 40)} {'vileword grimword' if i % 5 == 0 else ''}") for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None), (400, "")], "doc_id long, text string")
