@@ -2,8 +2,9 @@
 
 Each word has a restaurant for the words that follow it.  A customer who opens a
 new table there is a customer of one restaurant over the whole corpus, where new
-tables draw their word from a letter model: restaurants for the last three
-bytes of a word, each sharing its parent with all contexts that end alike.
+tables draw their word from a letter model: one restaurant for each preceding byte
+in a word, all sharing one parent.  Pairs of bytes are so few that all their counts
+fit in every task, whatever the corpus.
 Seating is sampled by Gibbs sweeps, and the predictive probabilities of several
 sweeps are averaged.  Words never seen in training are one outcome together: it has
 all probability that the letter model gives to other spellings than the known ones.
@@ -29,18 +30,17 @@ from bookguard.llm.text import blocks, string_hashes, words
 from bookguard.sources.io import stage_result
 from bookguard.sources.tables import read_source
 
-ORDER, SYMBOL_BITS, END = 4, 9, 257
+ORDER, SYMBOL_BITS, END = 2, 9, 257
 
 
 @dataclass(frozen=True)
 class Seating:
     """``sweeps`` over the corpus, the first ``burn`` of which are not averaged; ``strength`` of every restaurant.
-    ``grams``: most letter sequences the letter model keeps; ``frequent``: words whose scores every task gets at once."""
+    ``frequent``: words whose scores every task gets at once."""
 
     sweeps: int = 3
     burn: int = 1
     strength: float = 1.0
-    grams: int = 1 << 19
     frequent: int = 1 << 17
     seed: int = 7
 
@@ -145,7 +145,7 @@ def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def word_grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol of each word with the three before it, packed into an integer; and where words start."""
+    """Each symbol of each word with the one before it, packed into an integer; and where words start."""
     data = [w.encode() for w in distinct.to_pylist()]
     sizes = np.fromiter(map(len, data), np.int64, len(data)) + 1
     symbols = np.zeros(sizes.sum(), np.int64)
@@ -285,8 +285,7 @@ def train_language_model(docs: DataFrame, rules: Seating = Seating()) -> Languag
     repeated = pairs.where("n > 1").withColumn("more", F.lit(0).cast("long"))
     state = "word string, h long, count long, n long, open long, tables long, mass double, p double"
     for k in range(rules.sweeps):
-        grams = vocabulary.mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        grams = grams.orderBy(F.desc("n"), "gram").limit(rules.grams).toPandas()
+        grams = vocabulary.mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
         size = vocabulary.agg(F.sum("n"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
         total, d = (size[0] or 0) + rules.strength, discount(size[2], size[3])
         letters = LetterModel(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64), rules.strength, np.random.default_rng([rules.seed, k]))

@@ -238,6 +238,12 @@ def test_language_model_follows_word_order(spark):
     assert abs(10 ** score[""] + single @ np.linalg.solve(np.eye(5) - longer, np.ones(5)) - 1) < 1e-6
 
 
+def test_letter_sequences_are_bounded_by_the_alphabet():
+    letters = np.random.default_rng(5).integers(0x100, 0x800, (300_000, 4)).astype("<u4")
+    grams, _ = pitman_yor.word_grams(pitman_yor.pa.array(letters.view("<U4").ravel().tolist()))
+    assert len(np.unique(grams)) <= 257 * 257
+
+
 def test_toxicity_is_learned_from_positives_alone(spark, empty):
     rows = [(i, f"{_prose(i, 40)} {'vileword grimword' if i % 5 == 0 else ''}") for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None), (400, "")], "doc_id long, text string")
