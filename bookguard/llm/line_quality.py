@@ -37,6 +37,15 @@ def _text_key(host: Column, text: Column) -> Column:
     return F.struct(F.xxhash64(host, text).alias("k1"), F.xxhash64(text, F.lit(1), host).alias("k2"))
 
 
+def _line_key(host: Column, line: Column) -> Column:
+    """Equal for lines of a host that differ only in case, digits and spaces."""
+    return F.xxhash64(host, F.trim(F.regexp_replace(F.lower(line), f"[0-9{SPACE}]+", " ")))
+
+
+def _is_blank(line: Column) -> Column:
+    return F.translate(line, SPACE, "") == ""
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Replace column text by the measures of the single document: n_words, word_chars,
     n_symbols, n_dup_lines and n_repeat_words, and the hashes and lengths of its normalised lines.
@@ -66,11 +75,8 @@ def measure(docs: DataFrame) -> DataFrame:
     out = out.withColumn("starts", F.sort_array(F.filter("starts", lambda i: i.isNotNull()))).drop("sorted")
     covered = F.transform("starts", lambda i, j: F.least(F.lit(3), F.get("starts", j + 1) - i))
     out = out.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long")))
-    out = out.drop("starts").withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.translate(x, SPACE, "") != ""))
-    lines = F.transform(
-        "lines",
-        lambda x: F.struct(F.xxhash64("source", F.trim(F.regexp_replace(F.lower(x), f"[0-9{SPACE}]+", " "))).alias("line"), F.length(x).alias("size")),
-    )
+    out = out.drop("starts").withColumn("lines", F.filter(F.split("text", "\n"), lambda x: ~_is_blank(x)))
+    lines = F.transform("lines", lambda x: F.struct(_line_key(F.col("source"), x).alias("line"), F.length(x).alias("size")))
     return out.select(
         *[c for c in out.columns if c not in ("text", "lines")],
         F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
@@ -80,8 +86,8 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def depleted_texts(measured: DataFrame, rules: LineRules) -> DataFrame:
-    """Keys of the texts of which too little is left without the lines frequent on their host.
+def frequent_lines(measured: DataFrame, rules: LineRules) -> DataFrame:
+    """Each text with lines that are frequent on its host: its key, these lines (column removed), and whether too little is left without them (depleted).
 
     Equal texts of a host count once, so copies of one document never make its
     lines frequent.  The first text (by key) that holds a frequent line keeps it,
@@ -94,42 +100,64 @@ def depleted_texts(measured: DataFrame, rules: LineRules) -> DataFrame:
     frequent = stage_result(frequent.select("line", "first_key"), "frequent-lines")
     each = texts.select("key", F.explode("lines").alias("x"), F.aggregate("lines.size", F.lit(0).cast("long"), lambda a, x: a + x).alias("total"))
     removed = each.select("key", "total", "x.line", "x.size").join(frequent, "line").where("key <> first_key")
-    left = removed.groupBy("key").agg(F.first("total").alias("total"), F.sum("size").alias("gone"))
-    return left.where(F.col("total") - F.col("gone") < rules.min_left * F.col("total")).select("key")
+    left = removed.groupBy("key").agg(F.first("total").alias("total"), F.sum("size").alias("gone"), F.collect_set("line").alias("removed"))
+    return left.select("key", "removed", (F.col("total") - F.col("gone") < rules.min_left * F.col("total")).alias("depleted"))
+
+
+def without_lines(text: Column, host: Column, removed: Column) -> Column:
+    """``text`` without the lines whose keys are in ``removed``; unchanged if that is null."""
+    left = F.filter(F.split(text, "\n"), lambda x: _is_blank(x) | ~F.array_contains(removed, _line_key(host, x)))
+    return F.when(removed.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
+def _failed(rules: LineRules) -> Column:
+    return (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated * F.col("n_words"))
 
 
 def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): doc_id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, kept, depleted.
+    n_dup_lines, n_repeat_words, base_failed, kept, depleted, clean_text.
 
-    Null texts count as empty and null sources as one host.  Other columns are
-    ignored.  Repeated rows get equal verdicts.
+    The measures are those of the whole text; clean_text is a kept text without the
+    lines frequent on its host, and null for others.  Null texts count as empty and
+    null sources as one host.  Other columns are ignored.  Repeated rows get equal verdicts.
     """
-    measured = _measured(docs)
-    depleted = stage_result(depleted_texts(measured, rules), "depleted-texts").withColumn("depleted", F.lit(True))
-    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated * F.col("n_words"))
-    judged = measured.drop("lines").join(depleted, "key", "left").withColumn("depleted", F.coalesce("depleted", F.lit(False)))
+    measured = _measured(docs, with_text=True)
+    frequent = stage_result(frequent_lines(measured, rules), "texts-with-frequent-lines")
+    judged = measured.drop("lines").join(frequent, "key", "left").withColumn("depleted", F.coalesce("depleted", F.lit(False)))
+    judged = judged.withColumn("base_failed", _failed(rules)).withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
+    clean = F.when(F.col("kept"), without_lines(F.col("whole.text"), F.col("whole.host"), F.col("removed")))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept"), "depleted",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted", clean.alias("clean_text")
     )
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """The measures with each text's key, written once because several passes read them."""
+def _measured(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """The measures with each text's key, written once because several passes read them; ``with_text`` adds text and host as column whole."""
     text, host = F.coalesce("text", F.lit("")), F.coalesce("source", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), host.alias("source"))
+    if with_text:
+        rows = rows.withColumn("whole", F.struct("text", F.col("source").alias("host")))
     return stage_result(measure(rows.withColumn("key", _text_key(F.col("source"), F.col("text")))).drop("source"), "measured")
 
 
 def keep_good_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """The rows of ``docs`` whose text passes all rules, with their columns unchanged."""
+    """The rows of ``docs`` whose text passes all rules, without the lines frequent on their host.
+
+    Columns other than text stay as they are, except that n_chars, if there is one, follows the new text.
+    """
     measured = _measured(docs)
-    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated * F.col("n_words"))
-    rejected = measured.where(failed).select("key").union(depleted_texts(measured, rules)).distinct()
-    rejected = stage_result(rejected, "rejected-texts")
-    key = _text_key(F.coalesce(docs["source"], F.lit("")), F.coalesce(docs["text"], F.lit("")))
-    return docs.join(rejected, key == rejected["key"], "left_anti")
+    none = F.lit(None).cast("array<bigint>")
+    failed = measured.where(_failed(rules)).select("key", none.alias("removed"), F.lit(True).alias("rejected"))
+    changed = failed.union(frequent_lines(measured, rules)).groupBy("key").agg(F.first("removed", ignorenulls=True).alias("removed"), F.max("rejected").alias("rejected"))
+    changed = stage_result(changed, "changed-texts")
+    host = F.coalesce(docs["source"], F.lit(""))
+    key = _text_key(host, F.coalesce(docs["text"], F.lit("")))
+    kept = docs.join(changed, key == changed["key"], "left").where(~F.coalesce(changed["rejected"], F.lit(False)))
+    new = {"text": without_lines(docs["text"], host, changed["removed"])}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed["removed"].isNull(), docs["n_chars"]).otherwise(F.length(new["text"])).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def judge_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from bookguard.sources.tables import read_source
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, and lines that repeat across a host's documents from the others."""
     return keep_good_documents(docs)
 
 

@@ -78,6 +78,20 @@ def test_lines_of_many_documents_deplete_a_text(spark):
     assert {r.doc_id for r in line_quality.keep_good_documents(docs, rules).collect()} == kept
 
 
+def test_frequent_lines_leave_kept_texts(spark):
+    menu = "Menu of this site, page {}"
+    rows = [(i, f"{menu.format(i)}\n\n{_prose(i, 60)}\n12", "h", 0) for i in range(6)] + [(6, f"{menu.format(1)}\n{_prose(6, 60)}", "other", 0), (7, None, "h", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    rules = line_quality.LineRules(max_documents=3)
+    kept = {r.doc_id: r for r in line_quality.keep_good_documents(docs, rules).collect()}
+    whole = [i for i in range(6) if kept[i].text == rows[i][1]]
+    # The first bearer of each line keeps it; blank lines stay.
+    assert sum(r.text.startswith("Menu") for i, r in kept.items() if i < 6) == 1 == sum(r.text.endswith("\n12") for r in kept.values())
+    assert all(kept[i].text == f"\n{_prose(i, 60)}" and kept[i].n_chars == len(kept[i].text) for i in range(6) if i not in whole)
+    assert kept.keys() == set(range(7)) and kept[6].text == rows[6][1]
+    assert {r.doc_id: r.clean_text for r in line_quality.judge_documents(docs, rules).collect()} == {i: r.text for i, r in kept.items()} | {7: None}
+
+
 def test_exact_copies(docs, texts, empty):
     groups = defaultdict(list)
     for i, t in texts:
