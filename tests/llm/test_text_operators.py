@@ -227,6 +227,26 @@ def test_aliases_share_block_decisions(spark):
     assert [r.rule for r in out] == ["net/", None, None, None, "org/fr/", "net/", None]
 
 
+def test_relative_links_and_queries_name_pages(spark):
+    link = "<link rel=canonical href='{}'>".format
+    rows = [
+        ("http://a.com/d/view?id=1", link("http://b.net/x"), "block"),
+        ("http://b.net/x", None, "block"),
+        ("http://a.com/d/view?id=2", None, "allow"),
+        ("http://a.com/d/next.html", link("?id=3&amp;k=1"), "allow"),
+        ("http://a.com/d/page", link("view?id=1"), "block"),
+        ("http://a.com/e/f/page", link("../../d/./view?id=1#top"), "block"),
+        ("http://a.com/d/view", link("?id=1"), "block"),
+        ("http://a.com", link("d/view?id=1"), "block"),
+        ("http://a.com/mail", link("mailto:d/view?id=1"), "allow"),
+        ("http://a.com/g/", '<meta http-equiv="refresh" content="0; url=last.html">', "block"),
+        ("http://a.com/g/last.html", link("/d/view?id=1"), "block"),
+    ]
+    pages = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(rows)], "page_id long, url string, html string")
+    out = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert [out[i] for i in range(len(rows))] == [v for _, _, v in rows]
+
+
 def test_language_model_beats_word_frequencies(spark, docs, texts, empty):
     rows = [(i, " ".join(np.random.default_rng(i).choice(["red", "blue", "green", "x" + str(i)], 60))) for i in range(70)]
     table = spark.createDataFrame(rows, "doc_id long, text string").unionByName(docs.select("doc_id", "text").where("doc_id is null"))
