@@ -117,13 +117,15 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, rules: T
     """Learn from ``docs`` (doc_id, text), of which ``confirmed`` (doc_id) are known to be toxic.
 
     Toxic ids beyond ``rules.positives`` and other ids beyond ``rules.unlabelled`` are left out of training.
+    Of rows that share an id, the one whose text has the smallest hash is learned from.
     """
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
     order = F.xxhash64("doc_id")
     some = ids.join(confirmed.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(order).limit(rules.positives)
     any_ = ids.orderBy(order).limit(rules.unlabelled)
     picked = some.withColumn("positive", F.lit(True)).union(any_.withColumn("positive", F.lit(False)))
-    texts = stage_result(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "positive"), "training-texts")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "positive")
+    texts = stage_result(texts.agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("text", "positive"), "training-texts")
     counts = texts.mapInArrow(_feature_rows(None), "feature long, positive boolean").groupBy("feature")
     counts = counts.agg(F.sum(F.col("positive").cast("int")).alias("p"), F.sum((~F.col("positive")).cast("int")).alias("u"))
     n_p, n_u = (texts.where(c).count() for c in ("positive", "not positive"))

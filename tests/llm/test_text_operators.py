@@ -278,6 +278,13 @@ def test_letter_sequences_are_bounded_by_the_alphabet():
     assert len(np.unique(grams)) <= 257 * 257
 
 
+def test_repeated_ids_are_learned_from_once(spark):
+    rows = [(i, f"{_prose(i, 20)} {'vileword grimword' if i % 5 == 0 else ''}") for i in range(100)]
+    docs, confirmed = spark.createDataFrame(rows, "doc_id long, text string"), spark.range(0, 100, 5).toDF("doc_id")
+    once, often = (toxicity.train_toxicity(d, confirmed, 0.2) for d in (docs, docs.union(docs.where("doc_id < 3").crossJoin(spark.range(50)).drop("id"))))
+    assert np.array_equal(once.features, often.features) and np.allclose(once.weights, often.weights)
+
+
 def test_toxicity_is_learned_from_positives_alone(spark, empty):
     rows = [(i, f"{_prose(i, 40)} {'vileword grimword' if i % 5 == 0 else ''}") for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None), (400, "")], "doc_id long, text string")
