@@ -6,13 +6,13 @@ here: of the positions in each window, the one whose first bytes have the least
 hash.  The choice depends on the window's bytes alone, so equal passages have their
 sampled positions in equal places, and each passage as long as the threshold has one.
 
-1. A position's first rank is the fingerprint of its first bytes.
-2. It is ranked again by the pair of its own rank and that of the next sampled
-   position.  A position whose rank is unique drops out each time: no passage that
-   it belongs to can repeat.
-3. The strings around each position that is left are compared whole, as one span.
-   Where a span is unique although its rank is not, a repeated passage begins or
-   ends nearby, and its strings are compared one by one.
+1. A position's first rank is the fingerprint of the longest prefix that lies in
+   every passage it can stand for.  A position whose rank is unique drops out: no
+   passage that it belongs to can repeat.
+2. The others are ranked again past the threshold, by the whole stretch that their
+   passages cover.
+3. Where such a stretch is unique although the first rank is not, a repeated passage
+   begins or ends nearby, and its strings are ranked one by one.
 """
 
 from __future__ import annotations
@@ -33,8 +33,11 @@ from bookguard.sources.tables import read_source
 THRESHOLD = 200
 # Sampled positions are at most this far apart.
 WINDOW = 64
-PREFIX = 64
+# Bytes whose hash decides between the positions of a window.
+CHOICE = 32
 DOC = ["doc_id", "check"]
+# Bits of the sketch that tells most texts without repeats from the others: one megabyte.
+SKETCH_BITS = 1 << 23
 
 _ODD = 0xD1342543DE82EF95
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -68,28 +71,22 @@ class Fingerprints:
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
 
 
-def sample(data: np.ndarray, ends: np.ndarray, prints: Fingerprints, threshold: int) -> tuple[np.ndarray, ...]:
+def sample(data: np.ndarray, ends: np.ndarray, prints: Fingerprints, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sampled positions of texts that lie end to end, none shorter than ``threshold``.
 
-    Returns for each position the position, the next sampled one, and the first and
-    last start of a string of ``threshold`` bytes whose first sampled position it is.
+    Returns for each position the position, and the first and last start of a string
+    of ``threshold`` bytes whose first window it is chosen from.
     """
-    key = prints.of_all(PREFIX) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(data) - PREFIX + 1, dtype=np.uint64)
+    key = prints.of_all(CHOICE) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(data) - CHOICE + 1, dtype=np.uint64)
     step = 1
     while step < WINDOW:
         key[:-step] = np.minimum(key[:-step], key[step:])
         step *= 2
     sizes = np.diff(ends, prepend=0)
-    windows = np.arange(ends[-1]) + np.repeat(WINDOW + PREFIX - 1 - ends, sizes) <= 0
-    starts = np.flatnonzero(windows)
+    starts = np.flatnonzero(np.arange(ends[-1]) + np.repeat(threshold - ends, sizes) <= 0)
     least = (key[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     runs = np.flatnonzero(np.diff(least, prepend=-1))
-    place, first = least[runs], starts[runs]
-    last = np.append(starts[runs[1:] - 1], starts[-1])
-    last = np.minimum(last, ends[np.searchsorted(ends, place, "right")] - threshold)
-    follower = np.append(place[1:], 0)
-    used = first <= last
-    return place[used], follower[used], first[used], last[used]
+    return least[runs], starts[runs], np.append(starts[runs[1:] - 1], starts[-1])
 
 
 def _texts(block: pa.RecordBatch, threshold: int) -> tuple[list[int], list[bytes]]:
@@ -99,7 +96,7 @@ def _texts(block: pa.RecordBatch, threshold: int) -> tuple[list[int], list[bytes
 
 
 def _sampler(threshold: int) -> Callable:
-    """The sampled positions of each text with the ranks of their first bytes and of the next position's."""
+    """The sampled positions of each text, with their first ranks and the fingerprints of all that their strings cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -108,7 +105,7 @@ def _sampler(threshold: int) -> Callable:
                 continue
             data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
             prints = Fingerprints(data)
-            place, follower, first, last = sample(data, ends, prints, threshold)
+            place, first, last = sample(data, ends, prints, threshold)
             text = np.searchsorted(ends, place, "right")
             begin = (ends - np.diff(ends, prepend=0))[text]
             check = np.array([zlib.crc32(t) for t in texts])
@@ -119,8 +116,7 @@ def _sampler(threshold: int) -> Callable:
                     "place": pa.array((place - begin).astype(np.int32)),
                     "first": pa.array((place - first).astype(np.int16)),
                     "last": pa.array((place - last).astype(np.int16)),
-                    "rank": pa.array(prints.of(place, place + PREFIX).view(np.int64)),
-                    "next_rank": pa.array((prints.of(follower, follower + PREFIX) + (follower - place).astype(np.uint64)).view(np.int64)),
+                    "rank": pa.array(prints.of(place, place + threshold - WINDOW + 1).view(np.int64)),
                     "span": pa.array(prints.of(first, last + threshold).view(np.int64)),
                 }
             )
@@ -154,10 +150,21 @@ def _comparer(threshold: int) -> Callable:
     return run
 
 
-def _join(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Join texts (doc_id, check, text) with lists by document; a null doc_id meets a null one."""
-    lists = lists.withColumnsRenamed({c: f"list_{c}" for c in DOC})
-    return docs.join(lists, [docs[c].eqNullSafe(lists[f"list_{c}"]) for c in DOC], how).drop(*[f"list_{c}" for c in DOC])
+def _join(docs: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts (doc_id, check, text) with the lists of their documents, and texts that have none.
+
+    A sketch of bounded size names the documents with lists, and some others.  It
+    travels to all tasks, so that most texts without a list need not be moved.
+    """
+    bit = F.pmod(F.xxhash64(*DOC), F.lit(SKETCH_BITS))
+    word, mask = F.shiftright(bit, 6).cast("int"), F.expr("shiftleft(1L, cast(bit & 63 as int))")
+    sketch = lists.select(bit.alias("bit")).select(F.shiftright("bit", 6).cast("int").alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("marks"))
+    marked = docs.withColumn("bit", bit).withColumn("word", word).join(F.broadcast(sketch), "word", "left")
+    marked = marked.withColumn("named", F.coalesce(F.col("marks").bitwiseAND(mask) != 0, F.lit(False)))
+    named = marked.where("named").select(*docs.columns)
+    renamed = lists.withColumnsRenamed({c: f"list_{c}" for c in DOC})
+    joined = named.join(renamed, [named[c].eqNullSafe(renamed[f"list_{c}"]) for c in DOC], "left").drop(*[f"list_{c}" for c in DOC])
+    return joined, marked.where("not named").select(*docs.columns)
 
 
 def repeated_starts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -165,22 +172,21 @@ def repeated_starts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
     Columns: doc_id, check (of the text), first and last (of a run of starts).
     """
-    if threshold < 2 * WINDOW + PREFIX - 1:
-        raise ValueError(f"passages of {threshold} bytes are too short to hold two sampled positions")
-    columns = "doc_id long, check long, place int, first short, last short, rank long, next_rank long, span long"
+    if threshold < WINDOW + CHOICE:
+        raise ValueError(f"passages of {threshold} bytes are too short to hold a sampled position")
+    columns = "doc_id long, check long, place int, first short, last short, rank long, span long"
     samples = stage_result(docs.select("doc_id", "text").mapInArrow(_sampler(threshold), columns), "sampled-positions")
-    repeated = samples.groupBy("rank", "next_rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    left = stage_result(samples.join(repeated, ["rank", "next_rank"], "left_semi"), "repeated-ranks")
-    spans = left.groupBy("rank", "next_rank", "span", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DOC, "place")).alias("bearer"))
+    repeated = samples.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    left = stage_result(samples.join(repeated, "rank", "left_semi"), "repeated-ranks")
+    spans = left.groupBy("rank", "span", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DOC, "place")).alias("bearer"))
     spans = stage_result(spans, "spans")
-    whole = left.join(spans.where("n > 1"), ["rank", "next_rank", "span", "first", "last"], "left_semi")
+    whole = left.join(spans.where("n > 1"), ["rank", "span", "first", "last"], "left_semi")
     whole = whole.select(*DOC, (F.col("place") - F.col("first")).alias("first"), (F.col("place") - F.col("last")).alias("last"))
     # A lone span can share strings with the other spans of its rank; of each of these, one bearer is compared.
-    mixed = spans.groupBy("rank", "next_rank").agg(F.count(F.lit(1)).alias("spans"), F.min("n").alias("least")).where("spans > 1 and least = 1")
-    near = spans.join(mixed, ["rank", "next_rank"], "left_semi").select("bearer.*", "first", "last", (F.col("n") == 1).alias("alone"))
+    mixed = spans.groupBy("rank").agg(F.count(F.lit(1)).alias("spans"), F.min("n").alias("least")).where("spans > 1 and least = 1")
+    near = spans.join(mixed, "rank", "left_semi").select("bearer.*", "first", "last", (F.col("n") == 1).alias("alone"))
     near = stage_result(near.groupBy(*DOC).agg(F.collect_list(F.struct("place", "first", "last", "alone")).alias("near")), "edges")
-    # The documents' names go first: there are few, so Spark may send them to the texts instead of moving these.
-    edges = _join(_join(docs, near.select(*DOC), "left_semi"), near, "inner")
+    edges = _join(docs, near)[0].where("near is not null")
     strings = edges.select(*DOC, "text", "near").mapInArrow(_comparer(threshold), "doc_id long, check long, start int, alone boolean, name long")
     strings = stage_result(strings, "edge-strings")
     twice = strings.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.bool_or("alone").alias("alone")).where("n > 1 and alone").select("name")
@@ -225,7 +231,8 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, with_text: bool
     runs = repeated_starts(docs, threshold)
     # Neighbouring runs are joined in the texts' own rows.
     runs = stage_result(runs.groupBy(*DOC).agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-starts")
-    cut = _join(docs, runs, "left").select("doc_id", "text", "runs")
+    cut, others = _join(docs, runs)
+    cut = cut.unionByName(others, allowMissingColumns=True).select("doc_id", "text", "runs")
     out = cut.mapInArrow(_remover(threshold), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return out if with_text else out.drop("kept")
 

@@ -106,12 +106,11 @@ def test_repeated_passages_match_brute_force(spark):
     assert repeated_passages.remove_repeats(docs.where("false")).count() == 0
 
 
-def test_each_long_string_has_two_sampled_positions():
+def test_each_long_string_has_a_sampled_position():
     data = np.frombuffer(_letters(5, "abc", 5000).encode(), np.uint8)
-    prints = repeated_passages.Fingerprints(data)
-    place, follower, first, last = repeated_passages.sample(data, np.array([5000]), prints, 200)
+    place, first, last = repeated_passages.sample(data, np.array([5000]), repeated_passages.Fingerprints(data), 200)
     assert first[0] == 0 and last[-1] == 4800 and (first[1:] == last[:-1] + 1).all()
-    assert (last <= place).all() and (follower + repeated_passages.PREFIX <= first + 200).all()
+    assert (last <= place).all() and (place - first < repeated_passages.WINDOW).all()
 
 
 # ---------------------------------------------------------------- token alignment
