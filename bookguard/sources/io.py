@@ -13,12 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookguard.session import state_root
 
 
+# Folders of intermediate results that this process has written.
+_scratch: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -128,4 +133,13 @@ def stage_result(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{state_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _scratch[stored] = path
+    return stored
+
+
+def drop_result(stored: DataFrame) -> None:
+    """Free the disk of a result of ``stage_result`` that no later query reads."""
+    path = _scratch.pop(stored)
+    fs, p, _ = _fs(stored.sparkSession, path)
+    fs.delete(p, True)
