@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookguard.llm.text import blocks, mix
-from bookguard.sources.io import stage_result
+from bookguard.sources.io import drop_result, stage_result
 from bookguard.sources.tables import read_source
 
 THRESHOLD = 200
@@ -36,8 +36,8 @@ WINDOW = 64
 # Bytes whose hash decides between the positions of a window.
 CHOICE = 32
 DOC = ["doc_id", "check"]
-# Bits of the sketch that tells most texts without repeats from the others: one megabyte.
-SKETCH_BITS = 1 << 23
+# Bits of the sketches that tell most rows without a partner from the others: four megabytes each.
+SKETCH_BITS = 1 << 25
 
 _ODD = 0xD1342543DE82EF95
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -150,21 +150,26 @@ def _comparer(threshold: int) -> Callable:
     return run
 
 
-def _join(docs: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts (doc_id, check, text) with the lists of their documents, and texts that have none.
+def _sketched(rows: DataFrame, partners: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``named``: false only for rows without a partner.
 
-    A sketch of bounded size names the documents with lists, and some others.  It
-    travels to all tasks, so that most texts without a list need not be moved.
+    A sketch of bounded size names the keys of ``partners``, and some others.  It
+    travels to all tasks, so that most rows without a partner need not be moved.
     """
-    bit = F.pmod(F.xxhash64(*DOC), F.lit(SKETCH_BITS))
-    word, mask = F.shiftright(bit, 6).cast("int"), F.expr("shiftleft(1L, cast(bit & 63 as int))")
-    sketch = lists.select(bit.alias("bit")).select(F.shiftright("bit", 6).cast("int").alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("marks"))
-    marked = docs.withColumn("bit", bit).withColumn("word", word).join(F.broadcast(sketch), "word", "left")
-    marked = marked.withColumn("named", F.coalesce(F.col("marks").bitwiseAND(mask) != 0, F.lit(False)))
-    named = marked.where("named").select(*docs.columns)
+    bit = F.pmod(F.xxhash64(*by), F.lit(SKETCH_BITS))
+    word, mask = F.shiftright("bit", 6).cast("int").alias("word"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("mask")
+    sketch = partners.select(bit.alias("bit")).select(word, mask).groupBy("word").agg(F.bit_or("mask").alias("marks"))
+    marked = rows.withColumn("bit", bit).select(*rows.columns, word, mask).join(F.broadcast(sketch), "word", "left")
+    return marked.select(*rows.columns, F.coalesce(F.col("marks").bitwiseAND(F.col("mask")) != 0, F.lit(False)).alias("named"))
+
+
+def _join(docs: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts (doc_id, check, text) with the lists of their documents, and texts that have none."""
+    marked = _sketched(docs, lists, DOC)
+    named = marked.where("named").drop("named")
     renamed = lists.withColumnsRenamed({c: f"list_{c}" for c in DOC})
     joined = named.join(renamed, [named[c].eqNullSafe(renamed[f"list_{c}"]) for c in DOC], "left").drop(*[f"list_{c}" for c in DOC])
-    return joined, marked.where("not named").select(*docs.columns)
+    return joined, marked.where("not named").drop("named")
 
 
 def repeated_starts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -177,7 +182,10 @@ def repeated_starts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     columns = "doc_id long, check long, place int, first short, last short, rank long, span long"
     samples = stage_result(docs.select("doc_id", "text").mapInArrow(_sampler(threshold), columns), "sampled-positions")
     repeated = samples.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    left = stage_result(samples.join(repeated, "rank", "left_semi"), "repeated-ranks")
+    # Stored sides let Spark split the rows of a very frequent key.
+    repeated = stage_result(repeated, "repeated-ranks")
+    left = stage_result(_sketched(samples, repeated, ["rank"]).where("named").drop("named").join(repeated, "rank", "left_semi"), "repeated-positions")
+    drop_result(samples)
     spans = left.groupBy("rank", "span", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DOC, "place")).alias("bearer"))
     spans = stage_result(spans, "spans")
     whole = left.join(spans.where("n > 1"), ["rank", "span", "first", "last"], "left_semi")
@@ -190,6 +198,7 @@ def repeated_starts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     strings = edges.select(*DOC, "text", "near").mapInArrow(_comparer(threshold), "doc_id long, check long, start int, alone boolean, name long")
     strings = stage_result(strings, "edge-strings")
     twice = strings.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.bool_or("alone").alias("alone")).where("n > 1 and alone").select("name")
+    twice = stage_result(twice, "repeated-strings")
     single = strings.where("alone").join(twice, "name", "left_semi").select(*DOC, F.col("start").alias("first"), F.col("start").alias("last"))
     return whole.unionByName(single)
 
