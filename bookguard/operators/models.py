@@ -8,14 +8,14 @@ MLlib's own tuners do.  Only class counts, metrics and models reach the driver.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookguard.config import ForestConfig
@@ -104,15 +104,37 @@ def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[t
     return [(f, float(imp[i])) for i, f in enumerate(features)]
 
 
-def save_model(model: PipelineModel, spark, name: str) -> str:
+def save_model(model: PipelineModel, spark: SparkSession, name: str) -> str:
     """Save under a new version folder of the shared state folder; returns the path."""
     path = f"{state_root(spark)}/models/{name}/{uuid.uuid4().hex}"
     model.write().save(path)
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def _model_folders(spark: SparkSession, name: str, inputs: str) -> list[str]:
+    """Complete models of ``name`` trained on ``inputs``; a model is complete once its feature list is written."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_root(spark)}/models/{name}/{inputs}/*/features/_SUCCESS")
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(root)
+    return sorted(st.getPath().getParent().getParent().toString() for st in found or [])
+
+
+def stored_model(
+    spark: SparkSession, name: str, inputs: str, train: Callable[[], tuple[PipelineModel, Sequence[str]]]
+) -> tuple[PipelineModel, list[str]]:
+    """The saved model of ``name`` for these ``inputs`` (a digest of data and settings) and its features in order.
+
+    ``train`` runs only if there is none yet.  Models live in the shared state folder,
+    so every later job and stream scores with the same one.
+    """
+    folders = _model_folders(spark, name, inputs)
+    if not folders:
+        model, features = train()
+        path = f"{state_root(spark)}/models/{name}/{inputs}/{uuid.uuid4().hex}"
+        model.write().save(f"{path}/model")
+        spark.createDataFrame([(list(features),)], "features array<string>").coalesce(1).write.parquet(f"{path}/features")
+        folders = [path]
+    features = spark.read.parquet(f"{folders[0]}/features").first()["features"]
+    return PipelineModel.load(f"{folders[0]}/model"), features
 
 
 def fit_many(tasks, parallelism: int = 4):

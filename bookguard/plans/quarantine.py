@@ -19,10 +19,10 @@ def _other_form(col: str, value: str) -> Column:
 
 
 def _broken(payload: str) -> Column:
-    """A text that is no JSON.  The parser stops after the first value, so that must end the text: an array around it shows what follows."""
-    return F.col(payload).isNotNull() & F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNull() | (
-        F.try_parse_json(payload).isNull() & F.col(payload).isNotNull()
-    )
+    """A text that is no JSON, or repeats a name in an object, which the stages cannot read either."""
+    # The parser stops after the first value; within brackets it also meets what follows.
+    bracketed = F.concat(F.lit("["), payload, F.lit("]"))
+    return F.col(payload).isNotNull() & (F.try_parse_json(payload).isNull() | F.try_parse_json(bracketed).isNull())
 
 
 def _resent(log: DataFrame) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookguard.config import DEFAULT
+from bookguard.operators.metrics import apply_threshold
 from bookguard.operators.relational import in_window, resolve_client
 from bookguard.operators.temporal import first_per_key, trailing_event_count
 from bookguard.plans.cases import confirmed_cases
 from bookguard.plans.labelled import failed_logins, labelled_bookings
-from bookguard.sources.io import committed_versions, materialize
+from bookguard.plans.modeling import TEST_THRESHOLD, ForestRun
+from bookguard.sources.io import committed_versions, find_version, materialize
 from bookguard.sources.tables import read_source
 from bookguard.streaming.landing import land_sources, read_stream, stream_root
 
@@ -97,26 +99,16 @@ def stream_labelled_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_booking_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score feature rows with the saved forest as they stream in.
 
-    The forest is trained and saved as in batch, the feature rows are written
-    to a landing folder, and a streaming query loads the saved model and
-    appends scores through an exactly-once file sink.
+    Feature rows are stored once for unchanged sources.  A streaming query scores
+    them with the saved model and appends through an exactly-once file sink; a
+    later run goes on where the last one stopped.
     """
-    from bookguard.operators.models import load_model, numeric_features, save_model
-    from bookguard.plans.modeling import ForestRun
-
     run = ForestRun(spark, source_dir)
-    model_path = save_model(run.model, spark, "forest")
-    model = load_model(model_path)
-    root = stream_root(spark, "booking_scores", source_dir) + "-" + model_path.rsplit("/", 1)[-1][:8]
-    feature_rows = run.table.drop("split")
-    feature_rows.write.mode("ignore").parquet(f"{root}/features")
-    stream = spark.readStream.schema(feature_rows.schema).parquet(f"{root}/features")
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(numeric_features(stream, run.features)).select(
-        "booking_ref", F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("score"),
-    ).withColumn("flagged", (F.col("score") > 0.45).cast("int"))
+    arriving = f"arriving_features-{run.inputs}"
+    path = find_version(spark, arriving, run.inputs) or materialize(run.table.drop("split"), arriving, run.inputs)
+    root = f"{stream_root(spark, 'booking_scores', source_dir)}-{run.inputs}"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    scored = apply_threshold(run.scored(stream).drop("prediction"), "score", TEST_THRESHOLD, "flagged")
     query = (
         scored.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoints/scores")
@@ -124,7 +116,7 @@ def stream_booking_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         .start(f"{root}/scores")
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/scores")
+    return spark.read.schema(scored.schema).parquet(f"{root}/scores")
 
 
 def stream_first_booking_job(spark: SparkSession, source_dir: str) -> DataFrame:

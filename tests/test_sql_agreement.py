@@ -11,8 +11,11 @@ from bookguard.plans import (
     evaluation_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     labelled,
     labelled_sql,
+    quarantine,
     rebuild,
 )
 from bookguard.streaming import jobs as streaming
@@ -63,6 +66,9 @@ PAIRS = [
     (streaming.stream_first_booking_job, labelled_sql.STREAM_FIRST_BOOKING_SQL),
     (streaming.stream_failed_logins_24h_job, labelled_sql.STREAM_FAILED_LOGINS_24H_SQL),
     (streaming.stream_labelled_bookings_job, labelled_sql.STREAM_LABELLED_BOOKINGS_SQL),
+    (history.failures_before_success_job, history_sql.FAILURES_BEFORE_SUCCESS_SQL),
+    (history.fraud_history_job, history_sql.FRAUD_HISTORY_SQL),
+    (quarantine.quarantine_sources_job, history_sql.QUARANTINE_SQL),
 ]
 
 
@@ -77,6 +83,9 @@ ODD = [
     (features.booking_features_job, features_sql.BOOKING_FEATURES_SQL),
     (labelled.population_funnel_job, labelled_sql.POPULATION_FUNNEL_SQL),
     (features.average_daily_rate_job, features_sql.AVERAGE_DAILY_RATE_SQL),
+    (history.failures_before_success_job, history_sql.FAILURES_BEFORE_SUCCESS_SQL),
+    (history.fraud_history_job, history_sql.FRAUD_HISTORY_SQL),
+    (quarantine.quarantine_sources_job, history_sql.QUARANTINE_SQL),
 ]
 
 
