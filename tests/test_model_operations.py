@@ -57,7 +57,6 @@ def test_later_reports_leave_earlier_months_alone(spark, encoded):
 def test_each_row_is_scored_once_by_a_forest_without_it(spark, encoded):
     scored = operations.out_of_fold_scores(encoded, FEATURES, SMALL, folds=3)
     assert sorted(r[0] for r in scored.select("booking_ref").collect()) == sorted(r[0] for r in encoded.select("booking_ref").collect())
-    # A feature that names each row helps only a forest that has seen the row.
     assert scored.where("label = 1 and score > 0.5").count() > 30
 
 
@@ -73,7 +72,7 @@ def test_threshold_ignores_test_rows(spark, encoded):
             return score(self.model, rows, FEATURES)
 
     test = encoded.where("booking_ref >= 'r5'")
-    some, none = (operations.operating_threshold(Run(rows), SMALL).first() for rows in (test, test.where("not is_fraud")))
+    some, none = (operations.operating_threshold(Run(rows), SMALL, folds=2).first() for rows in (test, test.where("not is_fraud")))
     assert some[:3] == none[:3] and some.recall > 0.8 and some.precision >= 0.01
     assert some.test_fraud == test.where("is_fraud").count() and some.test_recall > 0.6 and none.test_fraud == none.test_recall == 0
 
