@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookguard.config import DEFAULT, FraudConfig
@@ -81,6 +81,34 @@ def unmatched_case_reconciliation(cases: DataFrame, log: DataFrame, ledger: Data
     )
 
 
+def label_maturity(log: DataFrame, cases: DataFrame, cfg: FraudConfig = DEFAULT) -> DataFrame:
+    """How many frauds of each booking month had been reported by the end of each later month.
+
+    A booking counts as reported once, by its earliest report, and not before its own
+    month.  Each booking month runs up to the latest report month of all, also where
+    nothing was reported.  Columns: booking_month, report_month, bookings, new_frauds,
+    frauds_so_far, share_known (of the frauds known at the end).
+    """
+    reports = cases.groupBy("booking_ref").agg(F.min("created_on").alias("_reported"))
+    rows = first_events(log.select("booking_ref", "log_id", "booking_ts"), cfg).join(reports, "booking_ref", "left")
+    booked = F.trunc(F.to_date("booking_ts"), "month")
+    rows = rows.select(booked.alias("booking_month"), F.when(F.col("_reported").isNotNull(), F.greatest(booked, F.trunc("_reported", "month"))).alias("report_month"))
+    counts = rows.groupBy("booking_month", "report_month").agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is one row per pair of months.
+    months = counts.groupBy("booking_month").agg(F.sum("n").alias("bookings"), F.sum(F.when(F.col("report_month").isNotNull(), F.col("n"))).alias("_all"), F.max("report_month").alias("_last"))
+    months = months.withColumn("_last", F.max("_last").over(Window.partitionBy())).where("booking_month <= _last")
+    grid = months.withColumn("report_month", F.explode(F.sequence("booking_month", "_last", F.expr("interval 1 month"))))
+    so_far = Window.partitionBy("booking_month").orderBy("report_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = grid.join(counts, ["booking_month", "report_month"], "left").withColumn("new_frauds", F.coalesce("n", F.lit(0)).cast("long"))
+    filled = filled.withColumn("frauds_so_far", F.sum("new_frauds").over(so_far))
+    return filled.select("booking_month", "report_month", "bookings", "new_frauds", "frauds_so_far", (F.col("frauds_so_far") / F.col("_all")).alias("share_known"))
+
+
+def label_maturity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return label_maturity(s.booking_log, s.fraud_cases)
+
+
 def confirmed_cases_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stage table ``confirmed_cases`` and return its rows."""
     s = read_sources(spark, source_dir)

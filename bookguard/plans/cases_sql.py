@@ -50,3 +50,21 @@ SELECT st.status,
        CAST((SELECT count(DISTINCT booking_ref) FROM loc WHERE CASE WHEN in_ledger THEN 'ledger_only' ELSE 'nowhere' END = st.status) AS BIGINT) AS bookings
 FROM st
 """
+
+LABEL_MATURITY_SQL = f"""
+WITH b AS (
+  SELECT date_trunc('month', f.booking_ts)::DATE AS booking_month,
+         greatest(date_trunc('month', f.booking_ts)::DATE, date_trunc('month', r.reported)::DATE) AS month, r.reported
+  FROM ({FIRST_EVENTS}) f
+  LEFT JOIN (SELECT booking_ref, min(created_on) AS reported FROM fraud_cases GROUP BY 1) r ON f.booking_ref = r.booking_ref
+),
+grid AS (
+  SELECT booking_month, unnest(generate_series(booking_month, (SELECT max(month) FROM b WHERE reported IS NOT NULL), INTERVAL 1 MONTH))::DATE AS report_month
+  FROM (SELECT DISTINCT booking_month FROM b)
+)
+SELECT g.booking_month, g.report_month, count(*) AS bookings,
+       count(*) FILTER (WHERE reported IS NOT NULL AND month = g.report_month) AS new_frauds,
+       count(*) FILTER (WHERE reported IS NOT NULL AND month <= g.report_month) AS frauds_so_far,
+       count(*) FILTER (WHERE reported IS NOT NULL AND month <= g.report_month) / NULLIF(count(*) FILTER (WHERE reported IS NOT NULL), 0) AS share_known
+FROM grid g JOIN b ON b.booking_month = g.booking_month GROUP BY 1, 2
+"""

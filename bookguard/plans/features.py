@@ -68,20 +68,39 @@ def whitelist_impact(with_prior: DataFrame, cfg: FraudConfig = DEFAULT) -> DataF
     )
 
 
+OPTIONAL_BASELINES = ["hotel_cost_max", "hotel_cost_max_year", "cluster_cost_max"]
+
+
+def previous_booking(with_prior: DataFrame) -> DataFrame:
+    """Add ``previous_booking_ts`` of the same client and IP; NULL for their first booking.
+
+    Positions are known already, so each row meets just the one before it, however busy the client.
+    """
+    keys = ["client_id", "client_ip"]
+    before = with_prior.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], (F.col("prior_bookings") + 1).alias("_next"), F.col("booking_ts").alias("previous_booking_ts")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return with_prior.join(before, [*same, F.col("prior_bookings") == F.col("_next")], "left").drop("_client_id", "_client_ip", "_next")
+
+
 def booking_features(
-    labelled: DataFrame, ledger: DataFrame, stats: DataFrame, destinations: DataFrame, cfg: FraudConfig = DEFAULT
+    labelled: DataFrame, ledger: DataFrame, stats: DataFrame, destinations: DataFrame, cfg: FraudConfig = DEFAULT, optional: bool = False
 ) -> DataFrame:
     """The 13-column feature table: whitelist, rates, price deviations and flags.
 
     Baseline and destination joins can match several rows; each match is its
     own row.  The rate used for deviations is NULL without ledger lines, which
-    gives deviation 0; the ``adr`` column itself reads 0 then.
+    gives deviation 0; the ``adr`` column itself reads 0 then.  With ``optional``, the
+    previous booking's time and the maximum costs of the matched baseline come before
+    the label; the previous booking may be one that the whitelist drops.
     """
-    kept = whitelist_filter(prior_booking_counts(labelled), cfg)
+    counted = prior_booking_counts(labelled)
+    kept = whitelist_filter(previous_booking(reuse(counted)) if optional else counted, cfg)
     adr = average_daily_rate(ledger, cfg).select(F.col("booking_id").alias("_adr_ref"), F.col("adr").alias("_adr"))
     base = seasonal_baselines(stats).select(
         F.col("hotel_code").alias("_s_hotel"), F.col("arrival_month").alias("_s_month"),
-        "hotel_cost_avg", "hotel_cost_avg_year", "cluster_cost_avg",
+        "hotel_cost_avg", "hotel_cost_avg_year", "cluster_cost_avg", *OPTIONAL_BASELINES,
     )
     dest = bedbank_destinations(destinations, cfg).select(
         F.col("destination_id").alias("_d_id"),
@@ -105,6 +124,7 @@ def booking_features(
         relative_deviation("_adr", "hotel_cost_avg").alias("deviation_month"),
         relative_deviation("_adr", "hotel_cost_avg_year").alias("deviation_year"),
         relative_deviation("_adr", "cluster_cost_avg").alias("deviation_cluster"),
+        *(["previous_booking_ts", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in OPTIONAL_BASELINES]] if optional else []),
         "is_fraud",
     )
 
@@ -160,11 +180,16 @@ def average_daily_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return average_daily_rate(read_sources(spark, source_dir).sales_ledger, DEFAULT)
 
 
-def price_deviation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def extended_booking_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     labelled = labelled_bookings_from_sources(spark, source_dir)
-    adr = average_daily_rate(s.sales_ledger, DEFAULT).select(F.col("booking_id").alias("_ref"), "adr")
-    base = seasonal_baselines(s.price_stats).select(
+    return booking_features(labelled, s.sales_ledger, s.price_stats, s.destinations, optional=True)
+
+
+def price_deviation(labelled: DataFrame, ledger: DataFrame, stats: DataFrame, cfg: FraudConfig = DEFAULT) -> DataFrame:
+    """Each booking's rate against each baseline row that matches its hotel and month."""
+    adr = average_daily_rate(ledger, cfg).select(F.col("booking_id").alias("_ref"), "adr")
+    base = seasonal_baselines(stats).select(
         F.col("hotel_code").alias("_h"), F.col("arrival_month").alias("_m"),
         "hotel_cost_avg", "hotel_cost_avg_year", "cluster_cost_avg",
     )
@@ -172,13 +197,54 @@ def price_deviation_job(spark: SparkSession, source_dir: str) -> DataFrame:
         base, (F.col("hotel_code") == F.col("_h")) & (F.col("checkin_month") == F.col("_m")), "left"
     )
     return rows.select(
-        "booking_ref", "adr",
+        "booking_ref", "booking_ts", "adr",
         relative_deviation("adr", "hotel_cost_avg").alias("deviation_month"),
         relative_deviation("adr", "hotel_cost_avg_year").alias("deviation_year"),
         relative_deviation("adr", "cluster_cost_avg").alias("deviation_cluster"),
     )
 
 
+def price_deviation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return price_deviation(labelled_bookings_from_sources(spark, source_dir), s.sales_ledger, s.price_stats).drop("booking_ts")
+
+
+def feature_drift(labelled: DataFrame, ledger: DataFrame, stats: DataFrame, destinations: DataFrame, cfg: FraudConfig = DEFAULT) -> DataFrame:
+    """Monthly means of the features, and how often the rule features hit and are right.
+
+    Missing figures count as 0, as in the feature table.  Deviations are averaged over
+    the baseline rows that match.  A month without flagged bookings has no fraud rate of these.
+    """
+    month = F.trunc(F.to_date("booking_ts"), "month").alias("month")
+    adr = average_daily_rate(ledger, cfg).select(F.col("booking_id").alias("_ref"), F.col("adr").alias("_adr"))
+    risky = bedbank_destinations(destinations, cfg).where(F.col("country_code").isin(*cfg.risky_countries)).select(F.col("destination_id").alias("_d")).distinct()
+    rows = labelled.join(adr, F.col("booking_ref") == F.col("_ref"), "left").join(risky, F.col("destination_code") == F.col("_d"), "left")
+    rows = rows.withColumn("_agency", prefix_flag("client_reference", cfg.agency_prefixes)).withColumn("_destination", F.col("_d").isNotNull())
+    fraud = F.col("is_fraud").cast("int")
+
+    def mean(column: str, name: str) -> F.Column:
+        return F.avg(F.coalesce(F.col(column).cast("double"), F.lit(0.0))).alias(name)
+
+    monthly = rows.groupBy(month).agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_if("is_fraud").alias("fraud"), F.avg(fraud).alias("fraud_rate"),
+        mean("lead_time_days", "avg_lead_time_days"), mean("length_of_stay", "avg_length_of_stay"),
+        mean("failed_logins_24h", "avg_failed_logins_24h"), mean("_adr", "avg_adr"),
+        mean("_agency", "agency_share"), mean("_destination", "destination_share"),
+        F.avg(F.when(F.col("_agency"), fraud)).alias("agency_fraud_rate"), F.avg(F.when(F.col("_destination"), fraud)).alias("destination_fraud_rate"),
+    )
+    kinds = ("month", "year", "cluster")
+    deviations = price_deviation(labelled, ledger, stats, cfg).groupBy(month).agg(*[F.avg(f"deviation_{k}").alias(f"avg_deviation_{k}") for k in kinds])
+    return monthly.join(deviations, "month").select(
+        "month", "bookings", "fraud", "fraud_rate", "avg_lead_time_days", "avg_length_of_stay", "avg_failed_logins_24h", "avg_adr",
+        *[f"avg_deviation_{k}" for k in kinds], "agency_share", "destination_share", "agency_fraud_rate", "destination_fraud_rate",
+    )
+
+
+def feature_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return feature_drift(labelled_bookings_from_sources(spark, source_dir), s.sales_ledger, s.price_stats, s.destinations)
+
+
 def seasonal_baseline_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     ev = s.booking_log.select("log_id", "hotel_code", F.month("checkin").alias("checkin_month"))

@@ -166,3 +166,34 @@ FROM (SELECT is_fraud,
       FROM ({LABELLED_BOOKINGS_SQL}))
 GROUP BY prefix
 """
+
+EXTENDED_BOOKING_FEATURES_SQL = BOOKING_FEATURES_SQL.replace(
+    "k.is_fraud\n",
+    """k.previous_booking_ts, COALESCE(st.hotel_cost_max, 0.0) AS hotel_cost_max,
+       COALESCE(st.hotel_cost_max_year, 0.0) AS hotel_cost_max_year, COALESCE(st.cluster_cost_max, 0.0) AS cluster_cost_max, k.is_fraud
+""",
+).replace(
+    f"SELECT * FROM ({PRIOR}) WHERE",
+    f"SELECT * FROM (SELECT *, lag(booking_ts) OVER (PARTITION BY client_id, client_ip ORDER BY booking_ts, booking_ref) AS previous_booking_ts FROM ({PRIOR})) WHERE",
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH lb AS MATERIALIZED (SELECT *, CAST(date_trunc('month', booking_ts) AS DATE) AS month FROM ({LABELLED_BOOKINGS_SQL})),
+flagged AS (
+  SELECT lb.*, COALESCE(a.adr, 0) AS adr, {AGENCY_FLAG_EXPR.format(c='lb.client_reference')} AS agency,
+         EXISTS (SELECT 1 FROM ({HBD}) d WHERE d.flag AND d.destination_id = lb.destination_code) AS destination
+  FROM lb LEFT JOIN ({ADR}) a ON lb.booking_ref = a.booking_id
+),
+deviations AS (
+  SELECT lb.month, avg(d.deviation_month) AS m, avg(d.deviation_year) AS y, avg(d.deviation_cluster) AS c
+  FROM lb JOIN ({PRICE_DEVIATION_SQL}) d ON lb.booking_ref = d.booking_ref GROUP BY 1
+)
+SELECT f.month, count(*) AS bookings, count(*) FILTER (WHERE is_fraud) AS fraud, avg(CAST(is_fraud AS INTEGER)) AS fraud_rate,
+       avg(COALESCE(lead_time_days, 0)) AS avg_lead_time_days, avg(COALESCE(length_of_stay, 0)) AS avg_length_of_stay,
+       avg(COALESCE(failed_logins_24h, 0)) AS avg_failed_logins_24h, avg(adr) AS avg_adr,
+       any_value(d.m) AS avg_deviation_month, any_value(d.y) AS avg_deviation_year, any_value(d.c) AS avg_deviation_cluster,
+       avg(CAST(agency AS INTEGER)) AS agency_share, avg(CAST(destination AS INTEGER)) AS destination_share,
+       avg(CAST(is_fraud AS INTEGER)) FILTER (WHERE agency) AS agency_fraud_rate,
+       avg(CAST(is_fraud AS INTEGER)) FILTER (WHERE destination) AS destination_fraud_rate
+FROM flagged f JOIN deviations d ON f.month = d.month GROUP BY f.month
+"""

@@ -17,6 +17,7 @@ from bookguard.plans import (
     labelled_sql,
     quarantine,
     rebuild,
+    site_text,
 )
 from bookguard.streaming import jobs as streaming
 from helpers import assert_same_rows
@@ -69,6 +70,10 @@ PAIRS = [
     (history.failures_before_success_job, history_sql.FAILURES_BEFORE_SUCCESS_SQL),
     (history.fraud_history_job, history_sql.FRAUD_HISTORY_SQL),
     (quarantine.quarantine_sources_job, history_sql.QUARANTINE_SQL),
+    (features.extended_booking_features_job, features_sql.EXTENDED_BOOKING_FEATURES_SQL),
+    (features.feature_drift_job, features_sql.FEATURE_DRIFT_SQL),
+    (cases.label_maturity_job, cases_sql.LABEL_MATURITY_SQL),
+    (site_text.boilerplate_lines_job, site_text.BOILERPLATE_LINES_SQL),
 ]
 
 
@@ -86,6 +91,10 @@ ODD = [
     (history.failures_before_success_job, history_sql.FAILURES_BEFORE_SUCCESS_SQL),
     (history.fraud_history_job, history_sql.FRAUD_HISTORY_SQL),
     (quarantine.quarantine_sources_job, history_sql.QUARANTINE_SQL),
+    (features.extended_booking_features_job, features_sql.EXTENDED_BOOKING_FEATURES_SQL),
+    (features.feature_drift_job, features_sql.FEATURE_DRIFT_SQL),
+    (cases.label_maturity_job, cases_sql.LABEL_MATURITY_SQL),
+    (site_text.boilerplate_lines_job, site_text.BOILERPLATE_LINES_SQL),
 ]
 
 
