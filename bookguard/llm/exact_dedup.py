@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookguard.llm.text import blocks, doc_key
 from bookguard.sources.io import stage_result
@@ -99,14 +100,15 @@ PRINTS = "row_id long, fp long, size long, text_sha256 string"
 CLASS = ["fp", "size", "split"]
 
 
-def _prints(rows: DataFrame, columns: str) -> DataFrame:
-    return rows.mapInArrow(_with_fingerprints, f"{columns}, {PRINTS}")
+def _prints(rows: DataFrame) -> DataFrame:
+    kept = [f for f in rows.schema.fields if f.name != "text"]
+    return rows.mapInArrow(_with_fingerprints, StructType(kept + StructType.fromDDL(PRINTS).fields))
 
 
 def _repeated(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fingerprints of all rows; the keys of rows that share one; fingerprints that different texts share."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "text")
-    prints = stage_result(_prints(rows, "doc_id long, n_chars long"), "fingerprints")
+    prints = stage_result(_prints(rows), "fingerprints")
     shared = prints.groupBy("fp", "size").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = stage_result(shared, "shared-fingerprints")
     keys = stage_result(prints.join(shared, ["fp", "size"], "left_semi").select(doc_key().alias("key")).distinct(), "repeated-keys")
@@ -163,8 +165,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     repeated = docs.join(keys, doc_key() == keys["key"], "left_semi")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
     rows = repeated.select(whole, F.col("doc_id").cast("long"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "text")
-    kind = rows.schema["whole"].dataType.simpleString()
-    rows = _with_classes(_prints(rows, f"whole {kind}, doc_id long, n_chars long"), collided)
+    rows = _with_classes(_prints(rows), collided)
     kept = rows.groupBy(*CLASS).agg(F.min_by("whole", _preference()).alias("whole")).select("whole.*")
     return unique.unionByName(kept)
 

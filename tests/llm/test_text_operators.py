@@ -293,3 +293,9 @@ def test_toxicity_is_learned_from_positives_alone(spark, empty):
     right = sum(r.predicted == (r.doc_id % 5 == 0) for r in out)
     assert right >= 0.97 * len(out) > 100
     assert toxicity.score_toxicity(empty, labels).count() == 0
+
+
+def test_copies_are_dropped_from_tables_with_any_column_names(spark):
+    rows = spark.createDataFrame([(1, "a b", 1), (2, "ab", 2), (3, "c", 3), (3, "c", 4)], ["doc_id", "text", "my col"])
+    assert sorted(tuple(r) for r in exact_dedup.drop_copies(rows).collect())[0] == (1, "a b", 1)
+    assert exact_dedup.drop_copies(rows).columns == rows.columns and exact_dedup.drop_copies(rows).count() == 2
