@@ -1,9 +1,8 @@
 """Profiling of a feature table: every statistic is an aggregate over the rows.
 
 Wide statistics are computed in one ``agg`` with one expression per column and
-then unpivoted; exact quantiles use ``percentile`` (a per-column sort inside the
-aggregate), and ``approx_quantiles`` gives the bounded-error sketch for tables
-too large to sort.
+then unpivoted; exact quantiles narrow value ranges in a few passes, and
+``approx_quantiles`` gives the bounded-error sketch in one.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookguard.operators.quantiles import exact_quantiles
 from bookguard.operators.reuse import reuse
 
 NUMERIC = ("int", "bigint", "double", "float", "smallint", "tinyint")
@@ -83,22 +83,19 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
         aggs += [
             F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.sum(v).alias(f"{c}__sum"),
             F.var_samp(v).alias(f"{c}__var"), F.stddev_samp(v).alias(f"{c}__std"),
-            F.percentile(v, qs).alias(f"{c}__q"),
             F.skewness(v).alias(f"{c}__g1"), F.kurtosis(v).alias(f"{c}__g2"),
             F.count(F.when(v == 0, 1)).alias(f"{c}__zeros"), F.count(F.when(v < 0, 1)).alias(f"{c}__neg"),
             F.count(F.when(F.abs(v) == float("inf"), 1)).alias(f"{c}__inf"),
         ]
+    df = reuse(df.select(*cols))
     row = df.agg(*aggs).first().asDict()
-    med = {c: (row[f"{c}__q"] or [None] * 5)[2] for c in cols}
-    mad_aggs = [
-        F.percentile(F.abs(F.col(c).cast("double") - F.lit(med[c])), 0.5).alias(c)
-        for c in cols if med[c] is not None
-    ]
-    mads = df.agg(*mad_aggs).first().asDict() if mad_aggs else {}
+    quantiles = exact_quantiles(df, {c: F.col(c) for c in cols}, qs)
+    distances = {c: F.abs(F.col(c).cast("double") - F.lit(q[2])) for c, q in quantiles.items() if q[2] is not None}
+    mads = exact_quantiles(df, distances, [0.5]) if distances else {}
     out = []
     for c in cols:
         n = row[f"{c}__n"]
-        q = row[f"{c}__q"] or [None] * 5
+        q = quantiles[c]
         g1, g2, var = row[f"{c}__g1"], row[f"{c}__g2"], row[f"{c}__var"]
         skew = kurt = None
         if var is not None and var > 0 and g1 is not None and n >= 3:
@@ -107,7 +104,7 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
             kurt = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
         iqr = (q[3] - q[1]) if q[3] is not None else None
         out.append((
-            c, row[f"{c}__mean"], row[f"{c}__sum"], var, row[f"{c}__std"], *q, iqr, mads.get(c), skew, kurt,
+            c, row[f"{c}__mean"], row[f"{c}__sum"], var, row[f"{c}__std"], *q, iqr, mads.get(c, [None])[0], skew, kurt,
             row[f"{c}__zeros"], row[f"{c}__neg"], row[f"{c}__inf"],
         ))
     return df.sparkSession.createDataFrame(
