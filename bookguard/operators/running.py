@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from bookguard.operators.reuse import reuse
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` up to and including this one.
 
-    No two rows may agree in ``keys`` and ``order``.  NULL keys are equal to each other.
+    Rows that agree in ``keys`` and ``order`` are added one after the other, in any order.  NULL keys are
+    equal to each other.
     """
-    parts = reuse(df.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()))
-    within = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [order] if isinstance(order, str) else list(order)
+    parts = reuse(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = parts.groupBy("_part", *keys).agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.withColumn("_carried", F.sum("_total").over(earlier)).where("_carried is not null")
@@ -30,3 +32,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     same = [F.col("_part") == F.col("_in"), *[F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]]
     summed = parts.withColumn("_sum", F.sum(value).over(within)).join(F.broadcast(carried), same, "left")
     return summed.select(*df.columns, (F.col("_sum") + F.coalesce("_carried", F.lit(0))).alias(out))
+
+
+def row_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: how many rows of the same ``keys`` come before this one in ``order``."""
+    counted = running_sum(df.withColumn("_one", F.lit(1)), keys, order, "_one", out)
+    return counted.withColumn(out, F.col(out) - 1).drop("_one")

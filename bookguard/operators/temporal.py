@@ -7,11 +7,9 @@ without a join that pairs every booking with every event:
 * ``asof_active_days`` (an as-of join) counts distinct login days up to ``t``.
 
 Both union the bookings with marker rows derived from the events and take one
-running sum over a window ordered by integer microseconds.  A RANGE frame
-includes rows at the same instant, so events at exactly ``t`` count.  Window
-partitions are bounded: the interval count is partitioned by key and calendar
-day, and the as-of count is split into a per-day running count and a
-same-day join.
+running sum.  Events at exactly ``t`` count.  The interval count deals its rows
+to tasks by ranges of key and time, and the as-of count is split into a per-day
+running count and a same-day join.
 """
 
 from __future__ import annotations
@@ -22,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookguard.functions import epoch_micros
+from bookguard.operators.running import running_sum
 
-DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
 
@@ -42,40 +40,6 @@ def first_seen(df: DataFrame, key: str, ts: str, out: str = "first_seen") -> Dat
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(ts).alias(out))
 
 
-def bucketed_row_number(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    bucket: Column,
-    out: str,
-) -> DataFrame:
-    """Zero-based position of each row within ``keys`` in ``order``.
-
-    ``bucket`` must be monotone in ``order`` (a calendar day of the ordering
-    timestamp).  Rows are numbered inside (key, bucket) and shifted by the rows
-    of the key's earlier buckets, so no window holds a whole hot key.  NULL keys
-    form one group.
-    """
-    b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    wk = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_offset"),
-    )
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    numbered = b.withColumn("_pos", F.row_number().over(wb) - 1)
-    cond = [numbered[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [
-        numbered["_bucket"] == offsets["_o_bucket"]
-    ]
-    joined = numbered.join(offsets, cond, "inner")
-    return joined.select(
-        *[numbered[c] for c in df.columns],
-        (numbered["_pos"] + offsets["_offset"]).cast("bigint").alias(out),
-    )
-
-
 def trailing_event_count(
     bookings: DataFrame,
     events: DataFrame,
@@ -89,46 +53,22 @@ def trailing_event_count(
     """Add ``out``: events of the same key with ``t - window <= ts <= t``, 0 if none.
 
     Every event becomes two markers, +1 at ``ts`` and -1 just after
-    ``ts + window``; the running sum of markers up to ``t`` is the count, an
-    incremental frame rather than a re-aggregated sliding one.  A booking on
-    day ``d`` only sees events of days ``d - k .. d``, so events are copied into
-    those day buckets and the window is partitioned by key and day: one task
-    holds at most one key's day of bookings, however busy the key.
+    ``ts + window``; the running sum of markers up to ``t`` is the count.
+    Markers of one instant are added up first, and a busy key's bookings and
+    markers span several tasks.
     """
     window_us = int(window_hours) * HOUR_US
-    span_days = -(-window_us // DAY_US)
     cols = bookings.columns
-
     b = bookings.withColumn("_k", F.col(booking_key).cast("string"))
     b_none = b.where(F.col("_k").isNull()).select(*cols, F.lit(0).cast("bigint").alias(out))
-    b = (
-        b.where(F.col("_k").isNotNull())
-        .withColumn("_t", epoch_micros(booking_ts))
-        .withColumn("_day", F.floor(F.col("_t") / DAY_US))
-        .withColumn("_delta", F.lit(0))
-    )
-    e = (
-        events.where(F.col(event_key).isNotNull())
-        .select(F.col(event_key).cast("string").alias("_k"), epoch_micros(event_ts).alias("_t"))
-        .withColumn(
-            "_day",
-            F.explode(F.sequence(F.floor(F.col("_t") / DAY_US), F.floor(F.col("_t") / DAY_US) + span_days)),
-        )
-        .withColumn(
-            "_m",
-            F.explode(
-                F.array(
-                    F.struct(F.col("_t").alias("t"), F.lit(1).alias("d")),
-                    F.struct((F.col("_t") + window_us + 1).alias("t"), F.lit(-1).alias("d")),
-                )
-            ),
-        )
-        .select("_k", "_day", F.col("_m.t").alias("_t"), F.col("_m.d").alias("_delta"))
-    )
-    unioned = b.unionByName(e, allowMissingColumns=True)
-    w = Window.partitionBy("_k", "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = unioned.withColumn("_running", F.sum("_delta").over(w))
-    result = counted.where(F.col("_delta") == 0).select(*cols, F.col("_running").cast("bigint").alias(out))
+    b = b.where(F.col("_k").isNotNull()).select("*", epoch_micros(booking_ts).alias("_t"), F.lit(True).alias("_asks"), F.lit(0).cast("bigint").alias("_delta"))
+    at = epoch_micros(event_ts)
+    markers = F.array(F.struct(at.alias("_t"), F.lit(1).alias("_d")), F.struct((at + window_us + 1).alias("_t"), F.lit(-1).alias("_d")))
+    e = events.where(F.col(event_key).isNotNull()).select(F.col(event_key).cast("string").alias("_k"), F.explode(markers).alias("_m"))
+    e = e.groupBy("_k", F.col("_m._t").alias("_t"), F.lit(False).alias("_asks")).agg(F.sum("_m._d").alias("_delta"))
+    # At one instant the markers come before the bookings that count them.
+    counted = running_sum(b.unionByName(e, allowMissingColumns=True), ["_k"], ["_t", "_asks"], "_delta", "_running")
+    result = counted.where("_asks").select(*cols, F.col("_running").cast("bigint").alias(out))
     return result.unionByName(b_none)
 
 

@@ -17,7 +17,7 @@ from bookguard.operators.relational import (
     seasonal_baselines,
 )
 from bookguard.operators.reuse import reuse
-from bookguard.operators.temporal import bucketed_row_number
+from bookguard.operators.running import row_position
 from bookguard.plans.labelled import labelled_bookings_from_sources
 from bookguard.sources.io import store_table
 from bookguard.sources.tables import read_sources
@@ -32,14 +32,12 @@ FEATURE_COLUMNS = [
 def prior_booking_counts(labelled: DataFrame) -> DataFrame:
     """Zero-based position of each booking among earlier ones of its client and IP, and of its client.
 
-    Ordered by time, then reference.  NULL keys form their own group.  Ranks are
-    computed per key and day and shifted by earlier days, so a busy client never
-    lands in one task.
+    Ordered by time, then reference.  NULL keys form their own group.  A busy
+    client, or the bookings without one, span as many tasks as they need.
     """
-    order = [F.col("booking_ts"), F.col("booking_ref")]
-    day = F.to_date("booking_ts")
-    with_pair = bucketed_row_number(labelled, ["client_id", "client_ip"], order, day, "prior_bookings")
-    return bucketed_row_number(with_pair, ["client_id"], order, day, "client_bookings")
+    order = ["booking_ts", "booking_ref"]
+    with_pair = row_position(labelled, ["client_id", "client_ip"], order, "prior_bookings")
+    return row_position(with_pair, ["client_id"], order, "client_bookings")
 
 
 def whitelist_keep(cfg: FraudConfig = DEFAULT):
