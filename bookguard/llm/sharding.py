@@ -7,10 +7,12 @@ another bit, so a skewed key deepens the directory in its own place alone.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookguard.session import state_root
 from bookguard.sources.io import stage_result
 from bookguard.sources.tables import read_source
 
@@ -24,18 +26,25 @@ def _bits(hashed: Column, n: int) -> Column:
 
 
 def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = SHARD_BYTES) -> DataFrame:
-    """One row per row of ``docs`` (key, text): the key, n_bytes, shard, depth, shard_bytes, shard_rows.
+    """One row per row of ``docs`` (key, text): doc (all its columns), n_bytes, shard, depth, shard_bytes, shard_rows.
 
     Rows of one key stay together until their shard is too large; then bits of a
     row's own hash split them.  A shard exceeds ``limit`` bytes of text only if it
-    is a single row.  Null texts have no bytes; null keys are one key.  Other
-    columns are ignored.
+    is a single row.  Null texts have no bytes; null keys are one key.
     """
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    rows = stage_result(rows.withColumn("row", F.monotonically_increasing_id()), "rows-to-shard")
+    kept = docs.select(
+        F.struct("*").alias("doc"), F.xxhash64(F.col(key)).alias("hashed"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("row"),
+    )
+    kept = stage_result(kept, "rows-to-shard")
+    return kept.select("doc", "row").join(_place(kept.select("hashed", "n_bytes", "row"), limit), "row").drop("row")
+
+
+def _place(rows: DataFrame, limit: int) -> DataFrame:
+    """The shard of each row (hashed, n_bytes, row): row, n_bytes, shard, depth, shard_bytes, shard_rows."""
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(48, max(0, math.ceil(math.log2(max(total / limit, 1)))) + SPARE_BITS)
-    open_rows = rows.withColumn("leaf", _bits(F.xxhash64("key"), bits))
+    open_rows = rows.select("row", "n_bytes", _bits(F.col("hashed"), bits).alias("leaf"))
     depth, level, done = 0, 0, None
     while True:
         leaves = open_rows.groupBy("leaf").agg(F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("n"))
@@ -48,16 +57,36 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = SHARD_BYTES
         found = prefixes.join(fitting, "shard").groupBy("leaf").agg(F.min(F.struct("depth", "shard", "shard_bytes", "shard_rows")).alias("at"))
         placed = open_rows.join(stage_result(found.select("leaf", "at.*"), "directory"), "leaf", "left")
         placed = stage_result(placed, "placed-rows")
-        now = placed.where("shard is not null").select("key", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
+        now = placed.where("shard is not null").select("row", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
         done = now if done is None else done.unionByName(now)
-        rest = placed.where("shard is null").select("key", "n_bytes", "row", "leaf")
+        rest = placed.where("shard is null").select("row", "n_bytes", "leaf")
         if rest.isEmpty():
-            return done.withColumnRenamed("key", key)
+            return done
         depth, level = bits + 1, level + 1
         more = _bits(F.xxhash64(F.lit(level), "row"), 8)
         open_rows, bits = rest.withColumn("leaf", F.concat("leaf", more)), bits + 8
 
 
-def assign_shards_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shards of the table ``documents``."""
-    return assign_shards(read_source(spark, source_dir, "documents"))
+def write_shards(docs: DataFrame, path: str, key: str = "doc_id", limit: int = SHARD_BYTES) -> str:
+    """Write ``docs`` to the new folder ``path``, one folder of Parquet files per shard; returns the name of the shard column.
+
+    The column is called shard, with underscores added if ``docs`` has one of that name.
+    """
+    name, taken = "shard", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    # A lone shard has no bits, and a folder needs a name.
+    placed = assign_shards(docs, key, limit).select("doc.*", F.concat(F.lit("s"), "shard").alias(name))
+    placed.repartition(name).write.partitionBy(name).parquet(path)
+    return name
+
+
+def shard_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the table ``documents`` in shards and lists its rows as stored: doc_id, n_bytes, text_crc32, shard."""
+    path = f"{state_root(spark)}/shards/{uuid.uuid4().hex}"
+    docs = read_source(spark, source_dir, "documents")
+    shard = write_shards(docs, path)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    # Without rows there are no files to read a schema from.
+    stored = spark.read.schema(docs.schema.add(shard, "string")).parquet(path)
+    return stored.select("doc_id", n_bytes, F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.col(shard).alias("shard"))

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bookguard.llm import exact_dedup, jaccard_join, line_quality, packing, pii, piece_transducer, pitman_yor, sharding, toxicity, url_filter
@@ -194,6 +195,7 @@ def test_pieces_equal_the_library_and_round_trip(docs, texts):
     library = piece_transducer.sentencepiece.SentencePieceProcessor(model_file=path)
     encoded = piece_transducer.encode_documents(docs, path)
     assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == Counter((i, tuple(library.encode(t or ""))) for i, t in texts)
+    assert encoded.where("not round_trip").count() == 0
     decoded = Counter(map(tuple, piece_transducer.decode_documents(encoded, path).collect()))
     assert decoded == Counter((i, t or "") for i, t in texts)
 
@@ -209,9 +211,26 @@ def test_shards_keep_their_limit(docs, spark, empty):
         assert all(sizes[r.shard] == r.shard_bytes and (r.shard_bytes <= limit or r.shard_rows == 1) for r in out)
         names = sorted(sizes)
         assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
+        # Only a shard's parent that was too large has been split.
+        parents = Counter()
+        for r in out:
+            for depth in range(r.depth):
+                parents[r.shard[:depth]] += r.n_bytes
+        assert all(size > limit for size in parents.values())
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_written_shards_hold_every_row(docs, empty, tmp_path):
+    rows = docs.withColumn("Shard", F.lit(1)).withColumn("my col", F.lit("x"))
+    for limit in (1000, 1 << 30):
+        path = str(tmp_path / f"limit-{limit}")
+        assert sharding.write_shards(rows, path, limit=limit) == "shard_"
+        stored = docs.sparkSession.read.parquet(path)
+        assert stored.drop("shard_").exceptAll(rows).count() == 0 and stored.count() == rows.count()
+        assert (len(list((tmp_path / f"limit-{limit}").glob("shard_=*"))) > 1) == (limit == 1000)
+    sharding.write_shards(empty, str(tmp_path / "none"))
+
+
 def test_aliases_share_block_decisions(spark):
     rows = [
         (1, "http://a.example.net/x", '<link rel="canonical" href="https://b.info/y">'),
