@@ -49,7 +49,8 @@ def impute(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None)
     """Fill NULLs of ``cols``: numbers with the mean, other types with the most frequent value.
 
     Statistics come from ``fit_on`` (the training rows) when given; ties of the
-    most frequent value go to the smallest value.  One aggregate computes every
+    most frequent value go to the smallest value.  Filled numbers are doubles, so a
+    column of integers keeps its exact mean.  One aggregate computes every
     mean; each mode is a grouped count over one column.
     """
     src = fit_on if fit_on is not None else df
@@ -69,8 +70,8 @@ def impute(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None)
     out = []
     for c in df.columns:
         if c in fills:
-            dtype = df.schema[c].dataType
-            out.append(F.coalesce(F.col(c), F.lit(fills[c]).cast(dtype)).alias(c))
+            dtype = "double" if c in numeric else df.schema[c].dataType
+            out.append(F.coalesce(F.col(c).cast(dtype), F.lit(fills[c]).cast(dtype)).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)

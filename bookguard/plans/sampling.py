@@ -81,4 +81,4 @@ def impute_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     table = split_encoded(encoded_features_from_sources(spark, source_dir))
     feats = feature_columns(table, extra=("split",))
     filled = impute(table, feats, fit_on=table.where(F.col("split") == "train"))
-    return filled.select("booking_ref", "split", "lead_time_days", "adr", "deviation_month", "agency_flag", "is_fraud")
+    return filled.select("booking_ref", "split", F.col("lead_time_days").cast("int").alias("lead_time_days"), "adr", "deviation_month", "agency_flag", "is_fraud")

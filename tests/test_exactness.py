@@ -43,3 +43,12 @@ def test_fanout_counts_keys_with_several_rows(spark):
     destinations = spark.createDataFrame([("PMI",)] * 3, "destination_id string")
     got = {tuple(r) for r in join_fanout(payments, accounts, baselines, destinations).collect()}
     assert got == {("payments", 2, 1, 2), ("accounts", 0, 0, 0), ("baselines", 2, 0, 1), ("destinations", 1, 1, 3)}
+
+
+def test_gaps_get_the_mean_or_mode_of_the_training_rows(spark):
+    rows = spark.createDataFrame(
+        [("a", "train", 1, True, "x"), ("b", "train", 2, None, "y"), ("c", "train", None, False, None), ("d", "test", 90, True, "y"), ("e", "test", None, None, None)],
+        "ref string, split string, n int, flag boolean, kind string",
+    )
+    filled = encoding.impute(rows, ["n", "flag", "kind"], fit_on=rows.where("split = 'train'")).orderBy("ref").collect()
+    assert [tuple(r)[2:] for r in filled] == [(1.0, True, "x"), (2.0, False, "y"), (1.5, False, "x"), (90.0, True, "y"), (1.5, False, "x")]
