@@ -181,6 +181,6 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def encode_documents_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and checksums of the table ``documents``; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    """The ids of every text of the table ``documents``, with their counts and checksums; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return encode_documents(read_source(spark, source_dir, "documents"), path, with_ids=False)
+    return encode_documents(read_source(spark, source_dir, "documents"), path)

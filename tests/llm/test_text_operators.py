@@ -200,6 +200,15 @@ def test_pieces_equal_the_library_and_round_trip(docs, texts):
     assert decoded == Counter((i, t or "") for i, t in texts)
 
 
+def test_encoded_table_gives_its_texts_back(spark, tmp_path):
+    texts = {1: "Two  words\nand a line", 2: None, 3: "", 4: "\u4e2d\U0001f600 x"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = piece_transducer.encode_documents_job(spark, str(tmp_path))
+    assert all(r.n_tokens == len(r.ids) for r in encoded.collect())
+    decoded = piece_transducer.decode_documents(encoded, os.path.join(os.environ["TOKENIZER_DIR"], piece_transducer.PIECE_MODEL))
+    assert dict(map(tuple, decoded.collect())) == {i: t or "" for i, t in texts.items()}
+
+
 def test_shards_keep_their_limit(docs, spark, empty):
     hot = spark.range(3000).selectExpr("7L as doc_id", "repeat('x', 100) as text")
     for rows, limit in ((hot, 20_000), (docs, 1000)):
