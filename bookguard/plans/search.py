@@ -55,7 +55,7 @@ def default_trials(seed: int = 42) -> list[Trial]:
     common = {"weightCol": "weight"}
     trials = [
         Trial("random_forest", {"trees": n, "depth": 10, "min_leaf_share": share},
-              RandomForestClassifier(numTrees=n, maxDepth=10, minWeightFractionPerNode=share, seed=seed, **common))
+              RandomForestClassifier(numTrees=n, maxDepth=10, minWeightFractionPerNode=share, seed=seed, cacheNodeIds=True, **common))
         for n in (100, 200) for share in (0.0, 0.001)
     ]
     trials += [

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from bookguard.config import ForestConfig
-from bookguard.operators.models import score, stored_model, train_forest
+from bookguard.operators.models import forest, score, stored_model, train_forest
 from bookguard.plans import operations
 from bookguard.plans.modeling import ForestRun
 from bookguard.streaming.jobs import stream_booking_scores
@@ -88,3 +88,7 @@ def test_new_bookings_and_streams_use_the_saved_forest(spark, data_dir, monkeypa
     for _ in range(2):
         streamed = stream_booking_scores(spark, source).select("booking_ref", "label", "score")
         assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
+
+
+def test_forests_keep_each_rows_place_between_levels(spark):
+    assert forest().getCacheNodeIds()
