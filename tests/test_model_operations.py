@@ -8,7 +8,7 @@ import pytest
 
 from bookguard.config import ForestConfig
 from bookguard.operators.models import forest, score, stored_model, train_forest
-from bookguard.plans import operations
+from bookguard.plans import leaderboard, operations
 from bookguard.plans.modeling import ForestRun
 from bookguard.streaming.jobs import stream_booking_scores
 
@@ -92,3 +92,19 @@ def test_new_bookings_and_streams_use_the_saved_forest(spark, data_dir, monkeypa
 
 def test_forests_keep_each_rows_place_between_levels(spark):
     assert forest().getCacheNodeIds()
+
+
+def test_leaderboard_runs_several_fits_at_a_time(encoded, monkeypatch):
+    at_once, run = [], leaderboard.fit_many
+
+    def noted(tasks, parallelism):
+        at_once.append((len(tasks), parallelism))
+        return run(tasks, parallelism)
+
+    monkeypatch.setattr(leaderboard, "fit_many", noted)
+    monkeypatch.setattr(leaderboard, "CANDIDATES", ["decision_tree", "majority_class"])
+    board, _ = leaderboard.model_leaderboard(encoded, k=2, save=False)
+    assert at_once == [(2, 8), (4, 8)]
+    ranked = board.orderBy("rank").collect()
+    assert [r.model for r in ranked] == ["decision_tree", "majority_class"]
+    assert ranked[0].recall > 0.5 and ranked[1].recall == 0
