@@ -6,9 +6,9 @@ import os
 import numpy as np
 import pytest
 
-from bookguard.config import ForestConfig
+from bookguard.config import ForestConfig, GridConfig
 from bookguard.operators.models import forest, score, stored_model, train_forest
-from bookguard.plans import leaderboard, operations
+from bookguard.plans import leaderboard, modeling, operations
 from bookguard.plans.modeling import ForestRun
 from bookguard.streaming.jobs import stream_booking_scores
 
@@ -94,6 +94,21 @@ def test_forests_keep_each_rows_place_between_levels(spark):
     assert forest().getCacheNodeIds()
 
 
+def test_larger_forests_of_a_grid_add_trees_to_smaller_ones(encoded, monkeypatch):
+    grown, fit = [], modeling.fit_pipeline
+
+    def counted(rows, features, estimator):
+        grown.append(estimator.getNumTrees())
+        return fit(rows, features, estimator)
+
+    monkeypatch.setattr(modeling, "fit_pipeline", counted)
+    grid = GridConfig(num_trees=(5, 3), max_depth=(4,), min_instances_per_node=(2,), criterion=("gini", "log_loss"), class_weights=((1.0, 10.0),))
+    report = modeling.grid_search(encoded, FEATURES, grid, keep=0.9).where("class = 'Fraud'").collect()
+    assert sorted(grown) == [2, 2, 3, 3]
+    assert len({r.params for r in report}) == len(report) == 4
+    assert {r.support for r in report} == {11} and all(r.recall > 0.5 for r in report)
+
+
 def test_leaderboard_runs_several_fits_at_a_time(encoded, monkeypatch):
     at_once, run = [], leaderboard.fit_many
 
