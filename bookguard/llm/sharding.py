@@ -31,40 +31,42 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = SHARD_BYTES
     Rows of one key stay together until their shard is too large; then bits of a
     row's own hash split them.  A shard exceeds ``limit`` bytes of text only if it
     is a single row.  Null texts have no bytes; null keys are one key.
-    """
-    kept = docs.select(
-        F.struct("*").alias("doc"), F.xxhash64(F.col(key)).alias("hashed"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("row"),
-    )
-    kept = stage_result(kept, "rows-to-shard")
-    return kept.select("doc", "row").join(_place(kept.select("hashed", "n_bytes", "row"), limit), "row").drop("row")
-
 
-def _place(rows: DataFrame, limit: int) -> DataFrame:
-    """The shard of each row (hashed, n_bytes, row): row, n_bytes, shard, depth, shard_bytes, shard_rows."""
-    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
+    ``docs`` is read several times and must give the same rows each time.  Only rows
+    of keys that are too large for one shard are stored on the way.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    total = docs.agg(F.sum(size)).first()[0] or 0
     bits = min(48, max(0, math.ceil(math.log2(max(total / limit, 1)))) + SPARE_BITS)
-    open_rows = rows.select("row", "n_bytes", _bits(F.col("hashed"), bits).alias("leaf"))
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("n_bytes"), _bits(F.xxhash64(F.col(key)), bits).alias("leaf"))
     depth, level, done = 0, 0, None
     while True:
-        leaves = open_rows.groupBy("leaf").agg(F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("n"))
-        leaves = stage_result(leaves, "leaves")
-        # The size of every prefix; a leaf belongs to its shortest prefix within the limit.
-        prefixes = leaves.select("leaf", "b", "n", F.explode(F.sequence(F.lit(depth), F.length("leaf"))).alias("depth"))
-        prefixes = prefixes.withColumn("shard", F.substring("leaf", F.lit(1), F.col("depth")))
-        sizes = prefixes.groupBy("shard").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_rows"))
-        fitting = sizes.where((F.col("shard_bytes") <= limit) | (F.col("shard_rows") == 1))
-        found = prefixes.join(fitting, "shard").groupBy("leaf").agg(F.min(F.struct("depth", "shard", "shard_bytes", "shard_rows")).alias("at"))
-        placed = open_rows.join(stage_result(found.select("leaf", "at.*"), "directory"), "leaf", "left")
-        placed = stage_result(placed, "placed-rows")
-        now = placed.where("shard is not null").select("row", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
+        leaves = stage_result(rows.groupBy("leaf").agg(F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("n")), "leaves")
+        directory = stage_result(_directory(leaves, depth, limit), "directory")
+        now = rows.join(directory, "leaf").select("doc", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
         done = now if done is None else done.unionByName(now)
-        rest = placed.where("shard is null").select("row", "n_bytes", "leaf")
-        if rest.isEmpty():
+        if leaves.join(directory, "leaf", "left_anti").isEmpty():
             return done
+        rest = rows.join(directory, "leaf", "left_anti")
+        if not level:
+            # Stored, so that a row keeps its number.
+            rest = stage_result(rest.withColumn("row", F.monotonically_increasing_id()), "rows-of-large-keys")
         depth, level = bits + 1, level + 1
         more = _bits(F.xxhash64(F.lit(level), "row"), 8)
-        open_rows, bits = rest.withColumn("leaf", F.concat("leaf", more)), bits + 8
+        rows, bits = rest.withColumn("leaf", F.concat("leaf", more)), bits + 8
+
+
+def _directory(leaves: DataFrame, depth: int, limit: int) -> DataFrame:
+    """The shard of each leaf (leaf, bytes b, rows n): its shortest prefix of ``depth`` bits or more within the limit.
+
+    Leaves that are too large themselves are left out.
+    """
+    prefixes = leaves.select("leaf", "b", "n", F.explode(F.sequence(F.lit(depth), F.length("leaf"))).alias("depth"))
+    prefixes = prefixes.withColumn("shard", F.substring("leaf", F.lit(1), F.col("depth")))
+    sizes = prefixes.groupBy("shard").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_rows"))
+    fitting = sizes.where((F.col("shard_bytes") <= limit) | (F.col("shard_rows") == 1))
+    found = prefixes.join(fitting, "shard").groupBy("leaf").agg(F.min(F.struct("depth", "shard", "shard_bytes", "shard_rows")).alias("at"))
+    return found.select("leaf", "at.*")
 
 
 def write_shards(docs: DataFrame, path: str, key: str = "doc_id", limit: int = SHARD_BYTES) -> str:

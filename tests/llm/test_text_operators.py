@@ -229,6 +229,24 @@ def test_shards_keep_their_limit(docs, spark, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def _stored_columns(monkeypatch, module):
+    """The top-level columns of every intermediate result that ``module`` stores from now on."""
+    stored, store = [], module.stage_result
+
+    def noted(df, name):
+        stored.extend(df.columns)
+        return store(df, name)
+
+    monkeypatch.setattr(module, "stage_result", noted)
+    return stored
+
+
+def test_texts_are_not_stored_before_they_reach_their_shard(docs, monkeypatch):
+    stored = _stored_columns(monkeypatch, sharding)
+    assert sharding.assign_shards(docs, limit=1 << 30).count() == docs.count()
+    assert stored and "doc" not in stored
+
+
 def test_written_shards_hold_every_row(docs, empty, tmp_path):
     rows = docs.withColumn("Shard", F.lit(1)).withColumn("my col", F.lit("x"))
     for limit in (1000, 1 << 30):
