@@ -7,6 +7,7 @@ import pytest
 from bookguard.functions import json_string
 from bookguard.plans import cases, features, labelled, rebuild, sampling
 from bookguard.sources.io import read_table
+from bookguard.sources.tables import read_source
 
 
 @pytest.mark.parametrize(
@@ -37,6 +38,22 @@ def test_rebuild_of_earlier_inputs_makes_them_current_again(spark, data_dir):
     assert counts[0] == counts[2] != counts[1]
 
 
+def test_labelling_reads_payloads_once(spark, data_dir, monkeypatch):
+    parsed, store = [], labelled.reuse
+
+    def noted(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        parsed.append("rq_booking" in plan)
+        return store(df)
+
+    monkeypatch.setattr(labelled, "reuse", noted)
+    log, accounts, payments, logins = (read_source(spark, os.path.join(data_dir, "sf0.001"), n) for n in ("booking_log", "api_accounts", "payment_audit", "logins"))
+    # No confirmed case, so that only the labelled stage itself reads payloads.
+    confirmed = spark.createDataFrame([], "booking_ref string")
+    assert labelled.labelled_bookings(log, confirmed, payments, accounts, logins).where("user_first_seen is not null").count() > 0
+    assert parsed == [True, False]
+
+
 @pytest.mark.parametrize(
     ("value", "text"),
     [
