@@ -247,6 +247,12 @@ def test_texts_are_not_stored_before_they_reach_their_shard(docs, monkeypatch):
     assert stored and "doc" not in stored
 
 
+def test_texts_are_not_stored_to_judge_them(docs, monkeypatch):
+    stored = _stored_columns(monkeypatch, line_quality)
+    assert line_quality.judge_documents(docs).count() == docs.count()
+    assert stored and not {"text", "whole"} & set(stored)
+
+
 def test_written_shards_hold_every_row(docs, empty, tmp_path):
     rows = docs.withColumn("Shard", F.lit(1)).withColumn("my col", F.lit("x"))
     for limit in (1000, 1 << 30):
