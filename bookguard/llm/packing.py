@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bookguard.llm.text import blocks, words
+from bookguard.llm.text import blocks, string_hashes, words
 from bookguard.sources.tables import read_source
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 2_000_000
 # Words encoded at once; the tokenizer's own results take far more memory than their ids.
 ENCODED_WORDS = 4096
 
@@ -45,7 +45,10 @@ class Packing:
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that drops white space, so each word has ids of its own."""
+    """Token ids of whole texts for a tokenizer that drops white space, so each word has ids of its own.
+
+    Words met before are kept as two unrelated 64-bit hashes and the place of their ids, a fraction of the memory of strings.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -53,38 +56,63 @@ class WordEncoder:
         self.mark = next((t.content for t in special.values() if t.special), "")
         self.mark_id = self.tokenizer.token_to_id(self.mark) if self.mark else None
         self.lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, new: list[str]) -> None:
-        plain = [w for w in new if self.mark and "<" not in w]
-        runs = [plain[k : k + 64] for k in range(0, len(plain), 64)]
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast([self.mark.join(r) for r in runs], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, dtype="<u4")
-            data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
-            for word, start, end in zip(run, [0, *(m + 4 for m in marks)], [*marks, len(data)], strict=True):
-                self.known[word] = data[start:end]
-        rest = [w for w in new if not self.mark or "<" in w]
-        for w, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(found.ids, dtype="<u4").tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes with the word's number; by number, its second hash and where its ids start in the pool.
+        self.hashes, self.number = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.second, self.starts, self.pool = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, "<u4")
+
+    def _encode(self, plain: list[str], rest: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, and how many each has; no word of ``plain`` can hold a special token."""
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for k in range(0, len(plain), ENCODED_WORDS):
+            some = plain[k : k + ENCODED_WORDS]
+            runs = [self.mark.join([*some[i : i + 64], ""]) for i in range(0, len(some), 64)]
+            found = np.concatenate([np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
+            marks = found == self.mark_id
+            sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+            ids.append(found[~marks])
+        for k in range(0, len(rest), ENCODED_WORDS):
+            found = [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(rest[k : k + ENCODED_WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids += found
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The number of each word; those not met before are encoded first."""
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget()
+        strings = distinct.to_numpy(zero_copy_only=False).tolist()
+        first, second = np.fromiter(map(hash, strings), np.int64, len(strings)), string_hashes(distinct)
+        at = np.searchsorted(self.hashes, first)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == first[known]
+        number = np.full(len(strings), -1, np.int64)
+        number[known] = self.number[at[known]]
+        number[known] = np.where(self.second[number[known]] == second[known], number[known], -1)
+        risky = pc.match_substring(distinct, "<").to_numpy(zero_copy_only=False) if self.mark else np.ones(len(strings), bool)
+        plain, rest = np.flatnonzero((number < 0) & ~risky), np.flatnonzero((number < 0) & risky)
+        ids, sizes = self._encode([strings[i] for i in plain], [strings[i] for i in rest])
+        new = np.concatenate([plain, rest])
+        number[new] = len(self.second) + np.arange(len(new))
+        self.second = np.concatenate([self.second, second[new]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.pool = np.concatenate([self.pool, ids])
+        new = new[np.argsort(first[new])]
+        at = at[new]
+        self.hashes, self.number = np.insert(self.hashes, at, first[new]), np.insert(self.number, at, number[new])
+        return number
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text followed by ``end_id``; a null text has ``end_id`` alone."""
         # The tokenizer lower-cases too, but reads its special tokens in the case they come in.
         special = pc.any(pc.match_substring(texts, "<|")).as_py()
         codes, offsets, distinct = words(texts, lower=self.lower and not special)
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for k in range(0, len(new), ENCODED_WORDS):
-            self._encode(new[k : k + ENCODED_WORDS])
-        parts = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
-        pool = np.frombuffer(b"".join(parts), dtype="<u4")
-        first = np.cumsum(sizes) - sizes
-        n = sizes[codes]
+        number = self._numbers(distinct)
+        first, n = self.starts[number][codes], (self.starts[number + 1] - self.starts[number])[codes]
         ends = np.cumsum(n)
-        ids = pool[np.repeat(first[codes] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = self.pool[np.repeat(first - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.concatenate([[0], ends])[offsets]
         return [np.append(ids[a:b], np.uint32(end_id)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
@@ -146,6 +174,8 @@ def _packer(tokenizer_json: str, rules: Packing, with_ids: bool) -> Callable:
         return pa.RecordBatch.from_pydict(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on each core, so threads of the tokenizer would only take time and memory from other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(tokenizer_json))
         sequence = TaskContext.get().partitionId() << 33
         docs, ids, held = [], [], 0

@@ -29,6 +29,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # A worker that waits for its next task gives back what Arrow keeps for reuse.
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def doc_key() -> Column:

@@ -351,3 +351,30 @@ def test_copies_are_dropped_from_tables_with_any_column_names(spark):
     rows = spark.createDataFrame([(1, "a b", 1), (2, "ab", 2), (3, "c", 3), (3, "c", 4)], ["doc_id", "text", "my col"])
     assert sorted(tuple(r) for r in exact_dedup.drop_copies(rows).collect())[0] == (1, "a b", 1)
     assert exact_dedup.drop_copies(rows).columns == rows.columns and exact_dedup.drop_copies(rows).count() == 2
+
+
+class CountingTokenizer:
+    """Passes texts on and counts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_packing_encodes_a_word_once_in_a_large_vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_TOKENIZER), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    whole = encoder.tokenizer
+    encoder.tokenizer = counting = CountingTokenizer(whole)
+    # Made-up words, and one with the sign that special tokens start with.
+    text = "Alpha <b>beta</b> w17 gamma, alpha"
+    many = packing.pa.array([" ".join(f"w{i}" for i in range(k, k + 50_000)) for k in range(0, 450_000, 50_000)] + [text])
+    encoder.encode(many, 2)
+    encoder.encode(packing.pa.array(["delta"]), 2)
+    before = counting.texts
+    (ids,) = encoder.encode(packing.pa.array([text]), 2)
+    assert counting.texts == before
+    assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
