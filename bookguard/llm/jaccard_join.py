@@ -26,6 +26,8 @@ from bookguard.sources.tables import read_source
 SHINGLE = 5
 GROUP_BITS = 7
 FANOUT = 16
+# Pairs that one search holds before it merges equal ones, and that it compares at once.
+MERGED_PAIRS = 1 << 18
 _PLACES = mix(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -186,7 +188,7 @@ def tree_pairs(points: np.ndarray, parts: np.ndarray, rules: Similarity) -> np.n
     pairs = np.zeros((1, 2), dtype=np.int64)
     for level in range(len(most) - 2, -1, -1):
         found = []
-        for some in np.array_split(pairs, -(-len(pairs) // 256)) if len(pairs) else []:
+        for some in np.array_split(pairs, -(-len(pairs) // 32)) if len(pairs) else []:
             kids = np.arange(FANOUT)
             i = (some[:, :1, None] * FANOUT + kids[:, None]) + 0 * kids
             j = (some[:, 1:, None] * FANOUT + kids) + 0 * kids[:, None]
@@ -208,18 +210,27 @@ def _searched(rules: Similarity) -> Callable:
         key = np.column_stack([table.column(c).to_numpy() for c in ("cell", "part", "other")])
         ids, parts = table.column("id").to_numpy(), table.column("component").to_numpy()
         fine = _points(table.column("point"))
-        points = np.array([p.reshape(1 << GROUP_BITS, -1).sum(1) for p in fine], np.int64)
+        points = np.array([p.reshape(1 << GROUP_BITS, -1).sum(1) for p in fine], np.int32)
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
-        found = [np.zeros((0, 2), np.int64)]
+        # A pair is held as one integer made of the places of its ids.
+        known, first, code = np.unique(ids, return_index=True, return_inverse=True)
+        pairs, found, held = np.zeros(0, np.int64), [], 0
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            found.append(ids[a:b][tree_pairs(points[a:b], parts[a:b], rules)])
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            ends = np.sort(code[a:b][tree_pairs(points[a:b], parts[a:b], rules)], axis=1)
+            found.append(ends[:, 0] * len(known) + ends[:, 1])
+            held += len(ends)
+            # Cells of near copies find the same pairs again and again, so these are merged before they pile up.
+            if held > max(MERGED_PAIRS, len(pairs)) or b == len(ids):
+                pairs, found, held = np.unique(np.concatenate([pairs, *found])), [], 0
         # The tree compares coarse points; the full ones leave fewer pairs.
-        place = dict(zip(ids.tolist(), range(len(ids)), strict=True))
-        both = [(fine[place[a]], fine[place[b]]) for a, b in pairs.tolist()]
-        sizes = np.array([p.sum(dtype=np.int64) + q.sum(dtype=np.int64) for p, q in both], np.int64)
-        pairs = pairs[np.array([_least_sum(p, q) for p, q in both], np.int64) >= rules.least_overlap(sizes)]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        size = np.array([p.sum(dtype=np.int64) for p in fine], np.int64)
+        possible = [np.zeros(0, bool)]
+        for k in range(0, len(pairs), MERGED_PAIRS):
+            i, j = (first[x] for x in np.divmod(pairs[k : k + MERGED_PAIRS], len(known)))
+            overlap = np.fromiter((_least_sum(fine[p], fine[q]) for p, q in zip(i.tolist(), j.tolist(), strict=True)), np.int64, len(i))
+            possible.append(overlap >= rules.least_overlap(size[i] + size[j]))
+        i, j = np.divmod(pairs[np.concatenate(possible)], len(known))
+        return pa.table({"a": known[i], "b": known[j]})
 
     return run
 

@@ -6,6 +6,7 @@ All texts, addresses and numbers are made up for the tests.
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -378,3 +379,21 @@ def test_packing_encodes_a_word_once_in_a_large_vocabulary():
     (ids,) = encoder.encode(packing.pa.array([text]), 2)
     assert counting.texts == before
     assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_search_of_near_copies_takes_little_memory():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 1 << 63, 240).astype("u8") * np.uint64(2)
+    sets = [np.sort(np.append(common, rng.integers(0, 1 << 63, 60).astype("u8") * np.uint64(2))) for _ in range(400)]
+    points, ids, cells = [jaccard_join.point(s).tobytes() for s in sets], np.arange(400) - 200, 5
+    own = np.zeros(400 * cells, np.int32)
+    columns = {"cell": np.repeat(np.arange(cells), 400), "part": own, "other": own, "id": np.tile(ids, cells), "component": np.tile(ids, cells)}
+    table = packing.pa.table(columns | {"point": packing.pa.array(points * cells, packing.pa.binary())})
+    tracemalloc.start()
+    found = jaccard_join._searched(jaccard_join.Similarity())(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pairs = set(zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True))
+    linked = {(i - 200, j - 200) for i in range(60) for j in range(i + 1, 60) if 7 * len(np.intersect1d(sets[i], sets[j])) >= 3 * 600}
+    assert len(pairs) == found.num_rows and linked <= pairs
+    assert peak < 50 << 20
