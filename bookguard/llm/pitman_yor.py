@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookguard.llm.text import blocks, string_hashes, words
-from bookguard.sources.io import stage_result
+from bookguard.sources.io import drop_result, stage_result
 from bookguard.sources.tables import read_source
 
 ORDER, SYMBOL_BITS, END = 2, 9, 257
@@ -272,13 +272,13 @@ def train_language_model(docs: DataFrame, rules: Seating = Seating()) -> Languag
     """Learn from column text of ``docs``; null texts count as empty, and no text at all leaves the letters uniform."""
     counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     pairs = docs.select("text").mapInArrow(_pair_counts, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
-    pairs = stage_result(pairs, "word-pairs")
+    counted_pairs = pairs = stage_result(pairs, "word-pairs")
     size = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     behind = discount(*size)
     # Every pair has one table at least, and only repeated pairs can have more.
     least = _by_word(pairs, F.lit(1).cast("long"))
     counted = counts.where("n > 0").mapInArrow(_hashed, "word string, count long, h long").join(least, "h")
-    vocabulary = stage_result(counted.withColumns({"tables": F.lit(1).cast("long"), "mass": F.lit(0.0)}), "vocabulary")
+    counted_words = vocabulary = stage_result(counted.withColumns({"tables": F.lit(1).cast("long"), "mass": F.lit(0.0)}), "vocabulary")
     least = vocabulary.select("h", F.col("opened").alias("least_open"), F.col("sent").alias("least_n"))
     vocabulary = vocabulary.withColumnsRenamed({"opened": "open", "sent": "n"})
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("n")).first()
@@ -290,16 +290,25 @@ def train_language_model(docs: DataFrame, rules: Seating = Seating()) -> Languag
         total, d = (size[0] or 0) + rules.strength, discount(size[2], size[3])
         letters = LetterModel(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64), rules.strength, np.random.default_rng([rules.seed, k]))
         sweep = Sweep(letters, float(np.log((rules.strength + d * (size[1] or 0)) / total)))
-        vocabulary = stage_result(vocabulary.mapInArrow(_seated(sweep, total, d, rules.seed + k, k >= rules.burn), state), "seated-words")
+        # Results of the sweep before are dropped as soon as this one has its own.
+        last_words, last_pairs = vocabulary, repeated
+        seated = vocabulary = stage_result(vocabulary.mapInArrow(_seated(sweep, total, d, rules.seed + k, k >= rules.burn), state), "seated-words")
+        if k:
+            drop_result(last_words)
         weight = ((rules.strength + behind * F.col("open")) * F.col("p")).alias("weight")
         joined = _join_words(repeated.select("before", "after", "n"), vocabulary.select("h", "count", "open", "p"), rules)
         repeated = joined.select("before", "after", "n", weight).mapInArrow(_seated_pairs(behind, rules.seed + k), "before long, after long, n long, more long")
         repeated = stage_result(repeated, "seated-pairs")
+        if k:
+            drop_result(last_pairs)
         added = _by_word(repeated.where("more > 0"), F.col("more"))
         vocabulary = vocabulary.drop("n", "open", "p").join(least, "h").join(added, "h", "left")
         n = F.col("least_n") + F.coalesce("sent", F.lit(0))
         vocabulary = vocabulary.select("word", "h", "count", n.alias("n"), (F.col("least_open") + F.coalesce("opened", F.lit(0))).alias("open"), F.least("tables", n).alias("tables"), "mass")
         vocabulary = stage_result(vocabulary, "vocabulary")
+        drop_result(seated)
+    drop_result(counted_words)
+    last_words = vocabulary
     vocabulary = vocabulary.select("h", "count", "open", (F.col("mass") / (rules.sweeps - rules.burn)).alias("p"))
     known = vocabulary.agg(F.sum("p")).first()[0] or 0.0
     unseen = float(np.log10(max(1 - known, 1 / (total + types))))
@@ -309,8 +318,11 @@ def train_language_model(docs: DataFrame, rules: Seating = Seating()) -> Languag
     before, after = F.col("before"), F.col("after")
     h = after.bitwiseXOR(F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)))
     pairs = stage_result(_join_words(seats, vocabulary, rules).select(h.alias("h"), own.alias("p")), "pair-weights")
+    drop_result(counted_pairs)
+    drop_result(repeated)
     vocabulary = vocabulary.select("h", F.col("count").alias("n"), (F.log10("p") + F.log10(new / (rules.strength + F.col("count")))).alias("p"))
     vocabulary = stage_result(vocabulary, "word-weights")
+    drop_result(last_words)
     top = vocabulary.orderBy(F.desc("n"), "h").limit(rules.frequent).toPandas()
     h = top["h"].to_numpy(np.int64)
     order = np.argsort(h)

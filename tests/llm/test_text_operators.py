@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from bookguard.llm import exact_dedup, jaccard_join, line_quality, packing, pii, piece_transducer, pitman_yor, sharding, toxicity, url_filter
 from bookguard.llm.components import connected_components
+from bookguard.session import state_root
 
 SPACE = b" \t\n\x0b\x0c\r"
 LONG = " ".join(f"w{i * i % 997}" for i in range(3000))
@@ -381,6 +382,14 @@ def test_packing_encodes_a_word_once_in_a_large_vocabulary():
     assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_language_model_keeps_only_its_weights(spark):
+    folder = state_root(spark).removeprefix("file:") + "/scratch"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    pitman_yor.train_language_model(spark.createDataFrame([(1, "a b a b c"), (2, "b a b")], "doc_id long, text string"))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert not left & {"word-pairs", "vocabulary", "seated-words", "seated-pairs"}
+
+
 def test_search_of_near_copies_takes_little_memory():
     rng = np.random.default_rng(1)
     common = rng.integers(0, 1 << 63, 240).astype("u8") * np.uint64(2)
