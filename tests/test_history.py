@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from bookguard.operators.running import running_sum
+from bookguard.operators import running
+from bookguard.operators.reuse import reuse
+from bookguard.operators.running import row_positions, running_sum
 from bookguard.plans.history import failures_before_success, fraud_history
 
 T = dt.datetime
@@ -27,6 +29,25 @@ def test_running_sum_of_one_busy_key_spans_tasks(spark):
     assert parts > 1 and got == expected
 
 
+def test_positions_by_two_keys_come_from_rows_dealt_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(running, "reuse", lambda df: stored.append(reuse(df)) or stored[-1])
+    rows = [(client, f"ip{k % 3}" if k % 5 else None, k) for client in ("busy", None) for k in range(3000)]
+    expected, seen = {}, {}
+    for client, ip, k in rows:
+        expected[client, k] = (seen.get(client, 0), seen.get((client, ip), 0))
+        seen[client], seen[client, ip] = seen.get(client, 0) + 1, seen.get((client, ip), 0) + 1
+    df = spark.createDataFrame(rows, "client string, ip string, at long")
+    # Spark would put so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.client, r["at"]): (r.all, r.same_ip) for r in row_positions(df, ["client"], ["at"], {"all": [], "same_ip": ["ip"]}).collect()}
+        parts = stored[0].where("client = 'busy'").select("_part").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == expected and parts > 1 and len(stored) == 1
+
+
 def test_failures_lead_up_to_the_last_success(spark):
     day = lambda h, m=0: T(2024, 1, 1, h, m)
     logins = [("7", day(8), "1"), ("7", day(9), "0"), ("7", day(10), "1"), ("7", day(10, 5), "1"), ("7", day(11), "0"), ("7", day(11), "0"), ("7", day(12), "1")]
