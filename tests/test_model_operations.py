@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from bookguard.config import ForestConfig, GridConfig
+from bookguard.operators import models
 from bookguard.operators.models import forest, score, stored_model, train_forest
 from bookguard.plans import leaderboard, modeling, operations
 from bookguard.plans.modeling import ForestRun
@@ -90,6 +91,17 @@ def test_new_bookings_and_streams_use_the_saved_forest(spark, data_dir, monkeypa
         assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
 
 
+def test_forests_are_grown_on_equal_parts(spark, encoded, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    uneven = encoded.repartitionByRange(cores + 1, "adr").where("adr > 0")
+    fitted, fit = [], models.fit_pipeline
+    monkeypatch.setattr(models, "fit_pipeline", lambda rows, *a: fitted.append(rows.rdd.glom().map(len).collect()) or fit(rows, *a))
+    train_forest(uneven.localCheckpoint(), FEATURES, SMALL)
+    train_forest(encoded.coalesce(1), FEATURES, SMALL)
+    assert len(fitted[0]) == 2 * cores and max(fitted[0]) <= 2 * sum(fitted[0]) / len(fitted[0])
+    assert fitted[1] == [600]
+
+
 def test_forests_keep_each_rows_place_between_levels(spark):
     assert forest().getCacheNodeIds()
 
