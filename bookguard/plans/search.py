@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookguard.operators import metrics
-from bookguard.operators.models import feature_columns, fit_many, fit_pipeline, numeric_features, score, with_weight
+from bookguard.operators.models import evenly_spread, feature_columns, fit_many, fit_pipeline, numeric_features, score, with_weight
 from bookguard.operators.ranking import stratified_sample, stratified_split
 from bookguard.operators.reuse import reuse
 from bookguard.plans.modeling import split_table
@@ -95,7 +95,8 @@ def estimator_search(
         sample = stratified_sample(train, "is_fraud", discard=1.0 - size, seed=seed)
         parts = reuse(stratified_split(sample, "is_fraud", test=0.2, seed=seed, salt="inner-split"))
         test = parts.where("split = 'test'").drop("split")
-        rows = with_weight(numeric_features(parts.where("split = 'train'").drop("split"), features), 1.0, FRAUD_WEIGHT).persist()
+        rows = with_weight(numeric_features(parts.where("split = 'train'").drop("split"), features), 1.0, FRAUD_WEIGHT)
+        rows = evenly_spread(rows).persist()
 
         def run(trial: Trial, size=size, rows=rows, test=test) -> None:
             model = fit_pipeline(rows, features, trial.estimator)
