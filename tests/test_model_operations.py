@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from bookguard.config import ForestConfig, GridConfig
 from bookguard.operators import models
 from bookguard.operators.models import forest, score, stored_model, train_forest
-from bookguard.plans import leaderboard, modeling, operations
+from bookguard.plans import labelled, leaderboard, modeling, operations
 from bookguard.plans.modeling import ForestRun
 from bookguard.streaming.jobs import stream_booking_scores
 
@@ -91,6 +92,22 @@ def test_new_bookings_and_streams_use_the_saved_forest(spark, data_dir, monkeypa
         assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
 
 
+@pytest.fixture
+def counted(monkeypatch):
+    """Small forests that no earlier test has saved; lists the builds of features and the rows of each forest."""
+    built, trained, parse, inputs = [], [], labelled.read_requests, uuid.uuid4().hex
+    monkeypatch.setattr(labelled, "read_requests", lambda *a: built.append(1) or parse(*a))
+    monkeypatch.setattr(modeling, "train_forest", lambda rows, features, cfg, weighted: trained.append(rows) or train_forest(rows, features, SMALL, weighted))
+    monkeypatch.setattr(modeling, "forest_inputs", lambda spark, source, cfg, weighted: f"{inputs}-{weighted}")
+    return built, trained
+
+
+def test_compared_forests_share_their_features(spark, data_dir, counted):
+    built, trained = counted
+    assert modeling.weighted_vs_unweighted_recall_job(spark, os.path.join(data_dir, "sf0.001")).count() == 2
+    assert len(built) == 1 and len(trained) == 2
+
+
 def test_forests_are_grown_on_equal_parts(spark, encoded, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     uneven = encoded.repartitionByRange(cores + 1, "adr").where("adr > 0")
