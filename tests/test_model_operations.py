@@ -102,6 +102,14 @@ def counted(monkeypatch):
     return built, trained
 
 
+def test_new_and_labelled_bookings_share_their_features(spark, data_dir, counted):
+    source, (built, trained) = os.path.join(data_dir, "sf0.001"), counted
+    operations.score_new_bookings(spark, source)
+    assert len(built) == len(trained) == 1
+    expected = modeling.split_table(spark, source).where("split = 'train'").drop("split")
+    assert trained[0].exceptAll(expected).count() == 0 == expected.exceptAll(trained[0]).count()
+
+
 def test_compared_forests_share_their_features(spark, data_dir, counted):
     built, trained = counted
     assert modeling.weighted_vs_unweighted_recall_job(spark, os.path.join(data_dir, "sf0.001")).count() == 2
